@@ -126,7 +126,8 @@ def load_model(spark: SparkSession, root: str) -> LoadedModel:
 _MATERIALIZED: dict[tuple[str, str], str] = {}
 
 
-def _fingerprint(spark: SparkSession, staging_root: str) -> str:
+def staging_fingerprint(spark: SparkSession, staging_root: str) -> str:
+    """Short hash of the staging files' names, sizes and modification times."""
     h = hashlib.sha256()
     for name in STAGING_TABLES:
         for line in file_signature(spark, staging_path(staging_root, name)):
@@ -141,7 +142,7 @@ def materialized_model(spark: SparkSession, staging_root: str) -> LoadedModel:
     shared work folder and is keyed by the staging files' sizes and times, so
     changed staging input gets a fresh build.
     """
-    key = (staging_root.rstrip("/"), _fingerprint(spark, staging_root))
+    key = (staging_root.rstrip("/"), staging_fingerprint(spark, staging_root))
     root = _MATERIALIZED.get(key)
     if root is None or not exists(spark, table_path(root, "warehouse", "fact_rating")):
         root = scratch_path(spark, "model", key[1])

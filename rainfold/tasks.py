@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, ods, warehouse
+from rainfold.plans import jobs, ods, quality, warehouse
 from rainfold.session import scratch_path
 from rainfold.sources.staging import Staging, scan_documents, scan_tabular
 
@@ -163,3 +163,62 @@ def business_weather_report(spark: SparkSession, root: str, business_id: str | N
     business_id = business_id if business_id is not None else most_reviewed_business(spark, root)
     return warehouse.business_weather_report(m["fact_rating"], m["dim_business"], m["dim_date"],
                                              m["dim_atmospheric_condition"], business_id)
+
+
+# --- validation and exploration ---------------------------------------------------------------
+
+def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    stg = Staging.load(spark, root)
+    return {f"stg_{k}": getattr(stg, k) for k in
+            ["business", "user", "review", "tip", "checkin", "covid", "precipitation", "temperature"]}
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(jobs.materialized_model(spark, root).tables)
+
+
+def check_unique_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_constraints(jobs.materialized_model(spark, root).tables)
+
+
+def find_orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.find_orphan_references(jobs.materialized_model(spark, root).tables)
+
+
+def validate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per constraint, written as a report table next to the model."""
+    m = jobs.materialized_model(spark, root)
+    path = f"{m.root}/reports/validation"
+    quality.validate_model(m.tables).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reconcile_review_load(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return quality.reconcile_review_load(scan_documents(spark, root, "stg_review"), m.tables)
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Content profile of the operational review table."""
+    return quality.profile_table(jobs.materialized_model(spark, root)["review"])
+
+
+def profile_json_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_json_keys(_staging_frames(spark, root))
+
+
+def duplicate_staging_documents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_staging_documents(_staging_frames(spark, root))
+
+
+def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    s = _staging_frames(spark, root)
+    return quality.weather_coverage_gaps(s["stg_review"], s["stg_checkin"], s["stg_temperature"],
+                                         s["stg_precipitation"])
+
+
+def quarantine_invalid_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid staging documents, written to a quarantine table in the work folder."""
+    path = scratch_path(spark, "quarantine", jobs.staging_fingerprint(spark, root))
+    quality.quarantine_invalid_documents(_staging_frames(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
