@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, ods, quality, warehouse
+from rainfold.plans import jobs, ods, quality, reports, warehouse
 from rainfold.session import scratch_path
 from rainfold.sources.staging import Staging, scan_documents, scan_tabular
 
@@ -222,3 +222,127 @@ def quarantine_invalid_documents(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "quarantine", jobs.staging_fingerprint(spark, root))
     quality.quarantine_invalid_documents(_staging_frames(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- star-schema reports ----------------------------------------------------------------------
+
+def olap_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.olap_aggregate(m["fact_rating"], m["dim_business"])
+
+
+def olap_drill_down(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.olap_drill_down(m["fact_rating"], m["dim_date"])
+
+
+def olap_slice_dice(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.olap_slice_dice(m["fact_rating"], m["dim_date"], m["address"])
+
+
+def weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.weather_impact(m["fact_rating"], m["dim_atmospheric_condition"])
+
+
+def temperature_anomaly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.temperature_anomaly_ratings(m["fact_rating"], m["dim_atmospheric_condition"])
+
+
+def category_weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.category_weather_impact(m["fact_rating"], m["dim_atmospheric_condition"],
+                                           m["category_business"], m["category"])
+
+
+def city_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.city_rating_summary(m["fact_rating"], m["address"])
+
+
+def attribute_rating_impact(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.attribute_rating_impact(m["fact_rating"], m["other_attribute"])
+
+
+def star_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.star_weather_correlation(m["fact_rating"], m["dim_atmospheric_condition"])
+
+
+def business_monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.business_monthly_rating_trend(m["fact_rating"], m["dim_date"])
+
+
+def top_businesses_per_category(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.top_businesses_per_category(m["fact_rating"], m["category_business"], m["category"])
+
+
+def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.category_cooccurrence(m["category_business"], m["category"])
+
+
+def approx_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.approx_star_quantiles(m["fact_rating"], m["dim_date"])
+
+
+def review_count_consistency(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.review_count_consistency(m["business"], scan_documents(spark, root, "stg_review"),
+                                            m["fact_rating"])
+
+
+def user_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.user_rating_summary(m["user"], m["review"])
+
+
+def user_cohort_ratings(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.user_cohort_ratings(m["user"], m["review"])
+
+
+def elite_rating_by_year(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.elite_rating_by_year(m["review"], m["user_elite"])
+
+
+def checkin_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.checkin_daily_weather(m["checkin"], m["temperature"], m["precipitation"])
+
+
+def checkin_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.checkin_hour_profile(scan_documents(spark, root, "stg_checkin"))
+
+
+def tip_weather_activity(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.tip_weather_activity(m["tip"], m["temperature"], m["precipitation"])
+
+
+def covid_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.covid_status_summary(m["covid"], m["address"])
+
+
+def weekly_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_open_hours(jobs.materialized_model(spark, root)["open_and_close_time"])
+
+
+def businesses_open_at(spark: SparkSession, root: str) -> DataFrame:
+    return reports.businesses_open_at(jobs.materialized_model(spark, root)["open_and_close_time"])
+
+
+def duplicate_review_text(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_review_text(scan_documents(spark, root, "stg_review"))
+
+
+def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_reviewers(scan_documents(spark, root, "stg_review"))
