@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, ods, quality, reports, warehouse
-from rainfold.session import scratch_path
+from rainfold.plans import jobs, ods, quality, reports, social, warehouse
+from rainfold.session import scratch_path, work_dir
 from rainfold.sources.staging import Staging, scan_documents, scan_tabular
 
 
@@ -346,3 +346,35 @@ def duplicate_review_text(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_reviewers(scan_documents(spark, root, "stg_review"))
+
+
+# --- friend network ------------------------------------------------------------------------------
+
+def friend_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return social.friend_degree_distribution(m["user_friend"], m["user"])
+
+
+def reciprocal_friendships(spark: SparkSession, root: str) -> DataFrame:
+    return social.reciprocal_friendships(jobs.materialized_model(spark, root)["user_friend"])
+
+
+def friend_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    m = jobs.materialized_model(spark, root)
+    return social.friend_connected_components(m["user_friend"], m["user"])
+
+
+def friend_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    return social.friend_pagerank(jobs.materialized_model(spark, root)["user_friend"])
+
+
+def friend_triangle_count(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    return social.friend_triangle_count(jobs.materialized_model(spark, root)["user_friend"])
+
+
+def friend_rating_similarity(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return social.friend_rating_similarity(m["user_friend"], m["review"])
