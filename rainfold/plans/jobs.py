@@ -108,6 +108,27 @@ def build_warehouse(spark: SparkSession, ods_root: str, out_root: str | None = N
     return row_counts(spark, out_root, [t.name for t in WAREHOUSE_TABLES])
 
 
+def refresh_warehouse_end_to_end(spark: SparkSession, staging_root: str, out_root: str) -> DataFrame:
+    """Scheduled refresh: operational load, star rebuild, then validation and reconciliation.
+
+    Stages run in order and an exception in one stops the later ones.  The
+    validation and reconciliation results are written as tables under
+    ``<out_root>/reports``; violations are reported, never removed, and do not
+    fail the run.  Returns ``(layer, table_name, row_count)`` of the 23 tables.
+    """
+    from rainfold.plans import quality
+
+    ods_counts = build_ods(spark, staging_root, out_root)
+    star_counts = build_warehouse(spark, out_root, out_root)
+    model = load_model(spark, out_root)
+    quality.validate_model(model.tables).write.mode("overwrite").parquet(f"{out_root}/reports/validation")
+    stg = Staging.load(spark, staging_root)
+    (quality.reconcile_review_load(stg.review, model.tables)
+     .write.mode("overwrite").parquet(f"{out_root}/reports/reconciliation"))
+    return (ods_counts.select(F.lit("ods").alias("layer"), "table_name", "row_count")
+            .unionByName(star_counts.select(F.lit("warehouse").alias("layer"), "table_name", "row_count")))
+
+
 @dataclass
 class LoadedModel:
     """The 23 written tables of one load, read back from storage."""

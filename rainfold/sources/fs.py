@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def file_signature(spark: SparkSession, path: str) -> list[str]:
     """``name:size:mtime`` of every file under ``path`` (or of the file itself)."""
     fs, p = _fs_and_path(spark, path)

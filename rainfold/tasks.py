@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, ods, quality, reports, social, warehouse
+from rainfold.plans import jobs, merge, ods, quality, reports, social, warehouse
 from rainfold.session import scratch_path, work_dir
-from rainfold.sources.staging import Staging, scan_documents, scan_tabular
+from rainfold.sources.staging import Staging, scan_documents, scan_tabular, staging_path
+from rainfold.streaming import jobs as streams
 
 
 def _weather(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -147,6 +148,57 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return jobs.build_warehouse(spark, out, out)
 
 
+def refresh_warehouse_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    """Load, rebuild, validate and reconcile into the shared work folder."""
+    return jobs.refresh_warehouse_end_to_end(spark, root, scratch_path(spark, "loads", "refresh"))
+
+
+def upsert_reviews_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the staged reviews into the current review table kept in the work folder."""
+    table = scratch_path(spark, "current", "review", jobs.staging_fingerprint(spark, root))
+    incoming = merge.keyed_versions(scan_documents(spark, root, "stg_review"), "reviewjson", "review_id")
+    current = merge.merge_into_table(spark, incoming, table, "review_id")
+    return merge.review_fields(current).select(*merge.REVIEW_COLUMNS)
+
+
+def upsert_business_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the staged business profiles into the current business table kept in the work folder."""
+    table = scratch_path(spark, "current", "business", jobs.staging_fingerprint(spark, root))
+    incoming = merge.keyed_versions(scan_documents(spark, root, "stg_business"), "businessjson", "business_id")
+    current = merge.merge_into_table(spark, incoming, table, "business_id")
+    return merge.business_fields(current).select(*merge.BUSINESS_COLUMNS)
+
+
+# --- streams ----------------------------------------------------------------------------------
+# Each stream keeps its output and progress under a folder named for the
+# staging input, so running a job again resumes where it stopped.
+
+def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, "streams", name, jobs.staging_fingerprint(spark, root))
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, root, "review_ingest")
+    precip, temp = _weather(spark, root)
+    return streams.stream_review_ingest(spark, staging_path(root, "stg_review"), precip, temp, out, ckpt)
+
+
+def stream_late_review_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, root, "late_review_quarantine")
+    return streams.stream_late_review_quarantine(spark, staging_path(root, "stg_review"), out, ckpt)
+
+
+def stream_daily_business_ratings(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, root, "daily_business_ratings")
+    return streams.stream_daily_business_ratings(spark, staging_path(root, "stg_review"), out, ckpt)
+
+
+def stream_checkin_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, root, "checkin_daily_counts")
+    return streams.stream_checkin_daily_counts(spark, staging_path(root, "stg_checkin"), out, ckpt)
+
+
 # --- reports ----------------------------------------------------------------------------------
 
 def most_reviewed_business(spark: SparkSession, root: str) -> str | None:
