@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, merge, ods, quality, reports, social, warehouse
+from rainfold.plans import jobs, learning, merge, ods, quality, reports, social, warehouse
 from rainfold.session import scratch_path, work_dir
 from rainfold.sources.staging import Staging, scan_documents, scan_tabular, staging_path
 from rainfold.streaming import jobs as streams
@@ -169,6 +169,33 @@ def upsert_business_latest(spark: SparkSession, root: str) -> DataFrame:
     return merge.business_fields(current).select(*merge.BUSINESS_COLUMNS)
 
 
+# --- models ------------------------------------------------------------------------------------
+
+def weather_star_regression(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return learning.weather_star_regression(m["fact_rating"], m["dim_atmospheric_condition"])
+
+
+def latest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of every staged review (greatest ``loaded_at``, then document text)."""
+    versions = merge.keyed_versions(scan_documents(spark, root, "stg_review"), "reviewjson", "review_id")
+    return merge.review_fields(merge.latest_versions(versions, "review_id"))
+
+
+def review_star_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.review_star_classifier(latest_reviews(spark, root))
+
+
+def business_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return learning.business_rating_forecast(m["fact_rating"], m["dim_date"], m["dim_atmospheric_condition"])
+
+
+def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return learning.review_topic_clusters(m["review"], m["precipitation"])
+
+
 # --- streams ----------------------------------------------------------------------------------
 # Each stream keeps its output and progress under a folder named for the
 # staging input, so running a job again resumes where it stopped.
