@@ -139,6 +139,28 @@ def weather_impact(fact: DataFrame, dim_atmospheric: DataFrame,
                     (F.col("_five").cast("double") / F.col("_n")).alias("share_5_star"))
 
 
+def business_wet_dry_gap(fact: DataFrame, dim_atmospheric: DataFrame, dim_business: DataFrame) -> DataFrame:
+    """Per business: reviews and mean star on wet and on dry days, and the wet-minus-dry gap.
+
+    Days with unknown rainfall are left out.  The gap is NULL unless the
+    business has rated reviews on both kinds of day.
+    """
+    per_cond = _star_sums(fact, ["business_id", "atmospheric_condition_id"])
+    rows = with_weather(per_cond, dim_atmospheric).where(F.col("precipitation").isNotNull()).select(
+        "business_id", (F.col("precipitation") > 0).alias("_wet"), "_n", "_s", "_ns")
+    g = rows.groupBy("business_id").agg(
+        F.sum(F.when(F.col("_wet"), F.col("_n")).otherwise(0)).alias("wet_reviews"),
+        F.sum(F.when(~F.col("_wet"), F.col("_n")).otherwise(0)).alias("dry_reviews"),
+        (F.sum(F.when(F.col("_wet"), F.col("_s"))) / F.sum(F.when(F.col("_wet"), F.col("_ns")))).alias("wet_avg_star"),
+        (F.sum(F.when(~F.col("_wet"), F.col("_s"))) / F.sum(F.when(~F.col("_wet"), F.col("_ns")))).alias("dry_avg_star"))
+    names = broadcast_if_small(dim_business.groupBy("business_id").agg(F.min("business_name").alias("business_name")))
+    out = g.join(names, "business_id", "left")
+    return out.select("business_id", "business_name", F.col("wet_reviews").cast("bigint"),
+                      F.col("dry_reviews").cast("bigint"), F.col("wet_avg_star").cast("double"),
+                      F.col("dry_avg_star").cast("double"),
+                      (F.col("wet_avg_star") - F.col("dry_avg_star")).cast("double").alias("gap"))
+
+
 def temperature_anomaly_ratings(fact: DataFrame, dim_atmospheric: DataFrame) -> DataFrame:
     """Ratings by the daily maximum's departure from normal, in 5 °F buckets (rounded down)."""
     per_cond = _star_sums(fact, ["atmospheric_condition_id"])
@@ -494,6 +516,19 @@ SELECT {_WET} AS wet,
 FROM {_FA} GROUP BY 1, 2
 """
 
+BUSINESS_WET_DRY_GAP_SQL = _model() + """,
+r AS (SELECT f.business_id, a.precipitation > 0 AS wet, f.star
+      FROM t_fact_rating f JOIN t_dim_atmospheric_condition a ON a.id = f.atmospheric_condition_id
+      WHERE a.precipitation IS NOT NULL),
+g AS (SELECT business_id, count(*) FILTER (WHERE wet) AS wet_reviews, count(*) FILTER (WHERE NOT wet) AS dry_reviews,
+             avg(star) FILTER (WHERE wet) AS wet_avg_star, avg(star) FILTER (WHERE NOT wet) AS dry_avg_star
+      FROM r GROUP BY 1),
+n AS (SELECT business_id, min(business_name) AS business_name FROM t_dim_business GROUP BY 1)
+SELECT g.business_id, n.business_name, CAST(wet_reviews AS BIGINT) AS wet_reviews,
+       CAST(dry_reviews AS BIGINT) AS dry_reviews, wet_avg_star, dry_avg_star, wet_avg_star - dry_avg_star AS gap
+FROM g LEFT JOIN n ON n.business_id = g.business_id
+"""
+
 TEMPERATURE_ANOMALY_RATINGS_SQL = _model() + f"""
 SELECT CAST(floor((a.temperature_max - a.temperature_normal_max) / 5) * 5 AS BIGINT) AS anomaly_bucket,
        CAST(count(*) AS BIGINT) AS reviews, avg(f.star) AS avg_star

@@ -325,6 +325,11 @@ def weather_impact(spark: SparkSession, root: str) -> DataFrame:
     return reports.weather_impact(m["fact_rating"], m["dim_atmospheric_condition"])
 
 
+def business_wet_dry_gap(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.business_wet_dry_gap(m["fact_rating"], m["dim_atmospheric_condition"], m["dim_business"])
+
+
 def temperature_anomaly_ratings(spark: SparkSession, root: str) -> DataFrame:
     m = jobs.materialized_model(spark, root)
     return reports.temperature_anomaly_ratings(m["fact_rating"], m["dim_atmospheric_condition"])
