@@ -10,6 +10,7 @@ from files, not from the raw documents) and lets scans prune columns.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.model import ODS_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, spec
+from rainfold.operators.keys import assign_surrogate_key
 from rainfold.plans import ods, warehouse
 from rainfold.session import scratch_path
 from rainfold.sources.fs import exists, file_signature
@@ -39,49 +41,88 @@ def row_counts(spark: SparkSession, root: str, names: list[str], with_layer: boo
 
 
 def build_ods(spark: SparkSession, staging_root: str, out_root: str, measure_scale: int = 2,
-              staging: Staging | None = None) -> DataFrame:
+              staging: Staging | None = None, parallel_writes: int = 8) -> DataFrame:
     """Load the eight staging tables into the eighteen operational tables.
 
-    Weather is written first because check-ins and reviews look up its ids.
-    Business and user documents feed several tables each, so they are parsed
-    once and kept (memory, spilling to disk) for the duration of the load.
+    Weather is written before check-ins and reviews because they look up its
+    ids.  Business and user documents feed several tables each, so they are
+    parsed once and kept (memory, spilling to disk) for the duration of the
+    load.  Independent tables are written by concurrent Spark jobs, which keeps
+    executors busy while small tables finish.
     """
     stg = staging or Staging.load(spark, staging_root)
-
-    def write(name: str, df: DataFrame) -> None:
-        replace_table(df, out_root, spec(name))
-
-    write("precipitation", ods.ods_precipitation(stg.precipitation, measure_scale))
-    write("temperature", ods.ods_temperature(stg.temperature, measure_scale))
-    precip = scan_table(spark, out_root, spec("precipitation"))
-    temp = scan_table(spark, out_root, spec("temperature"))
-
     biz = ods.business_documents(stg.business).persist(StorageLevel.MEMORY_AND_DISK)
     users = ods.user_documents(stg.user).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def stored(name: str) -> DataFrame:
+        return scan_table(spark, out_root, spec(name))
+
+    # Tables of one wave depend only on earlier waves, so each wave's writes
+    # run as concurrent Spark jobs.
+    independent = {
+        "precipitation": lambda: ods.ods_precipitation(stg.precipitation, measure_scale),
+        "temperature": lambda: ods.ods_temperature(stg.temperature, measure_scale),
+        "business": lambda: ods.ods_business(biz),
+        "address": lambda: ods.ods_address(biz),
+        "category": lambda: ods.ods_category(biz),
+        "ambience_attribute": lambda: ods.ods_ambience_attribute(biz),
+        "good_for_meal_attribute": lambda: ods.ods_good_for_meal_attribute(biz),
+        "business_parking_attribute": lambda: ods.ods_business_parking_attribute(biz),
+        "other_attribute": lambda: ods.ods_other_attribute(biz),
+        "open_and_close_time": lambda: ods.ods_open_and_close_time(biz),
+        "covid": lambda: ods.ods_covid(ods.covid_documents(stg.covid)),
+        "user": lambda: ods.ods_user(users, measure_scale),
+        "tip": lambda: ods.ods_tip(ods.tip_documents(stg.tip)),
+        "user_elite": lambda: ods.ods_user_elite(users),
+        "user_friend": lambda: ods.ods_user_friend(users),
+    }
+    kept: list[DataFrame] = []
+
+    def checkins() -> DataFrame:
+        # Read twice while ids are assigned; kept so documents are split and
+        # matched to weather once.
+        rows = ods.checkin_rows(ods.checkin_documents(stg.checkin), stored("precipitation"),
+                                stored("temperature")).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(rows)
+        return assign_surrogate_key(rows)
+
+    dependent = {
+        "category_business": lambda: ods.ods_category_business(biz, stored("category")),
+        "checkin": checkins,
+        "review": lambda: ods.ods_review(ods.review_documents(stg.review), stored("precipitation"),
+                                         stored("temperature")),
+    }
     try:
-        write("business", ods.ods_business(biz))
-        write("address", ods.ods_address(biz))
-        write("category", ods.ods_category(biz))
-        write("category_business", ods.ods_category_business(biz, scan_table(spark, out_root, spec("category"))))
-        write("ambience_attribute", ods.ods_ambience_attribute(biz))
-        write("good_for_meal_attribute", ods.ods_good_for_meal_attribute(biz))
-        write("business_parking_attribute", ods.ods_business_parking_attribute(biz))
-        write("other_attribute", ods.ods_other_attribute(biz))
-        write("open_and_close_time", ods.ods_open_and_close_time(biz))
-        write("checkin", ods.ods_checkin(ods.checkin_documents(stg.checkin), precip, temp))
-        write("covid", ods.ods_covid(ods.covid_documents(stg.covid)))
-        write("user", ods.ods_user(users, measure_scale))
-        write("review", ods.ods_review(ods.review_documents(stg.review), precip, temp))
-        write("tip", ods.ods_tip(ods.tip_documents(stg.tip)))
-        write("user_elite", ods.ods_user_elite(users))
-        write("user_friend", ods.ods_user_friend(users))
+        write_tables(out_root, independent, parallel_writes)
+        write_tables(out_root, dependent, parallel_writes)
     finally:
-        biz.unpersist()
-        users.unpersist()
+        for df in [biz, users, *kept]:
+            df.unpersist()
     return row_counts(spark, out_root, [t.name for t in ODS_TABLES])
 
 
-def build_warehouse(spark: SparkSession, ods_root: str, out_root: str | None = None) -> DataFrame:
+def write_tables(out_root: str, builders: dict, parallel_writes: int = 8, sort_within: dict | None = None) -> None:
+    """Build and write several tables, up to ``parallel_writes`` Spark jobs at a time.
+
+    Any failure is raised after the running writes finish, so the caller's
+    later stages do not start.
+    """
+    sort_within = sort_within or {}
+
+    def one(name: str) -> None:
+        replace_table(builders[name](), out_root, spec(name), sort_within=sort_within.get(name))
+
+    if parallel_writes <= 1:
+        for name in builders:
+            one(name)
+        return
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for future in [pool.submit(one, name) for name in builders]:
+            future.result()
+
+
+def build_warehouse(spark: SparkSession, ods_root: str, out_root: str | None = None,
+                    parallel_writes: int = 4) -> DataFrame:
     """Rebuild the star schema from the operational business, review and weather tables.
 
     The four dimensions are written first and read back, so the fact joins
@@ -93,18 +134,26 @@ def build_warehouse(spark: SparkSession, ods_root: str, out_root: str | None = N
     o_temp = scan_table(spark, ods_root, spec("temperature"))
     o_precip = scan_table(spark, ods_root, spec("precipitation"))
 
-    replace_table(warehouse.dim_business(o_business), out_root, spec("dim_business"))
-    replace_table(warehouse.dim_date(o_review), out_root, spec("dim_date"))
-    replace_table(warehouse.dim_review(o_review), out_root, spec("dim_review"))
-    replace_table(warehouse.dim_atmospheric_condition(o_temp, o_precip), out_root,
-                  spec("dim_atmospheric_condition"))
+    write_tables(out_root, {
+        "dim_business": lambda: warehouse.dim_business(o_business),
+        "dim_date": lambda: warehouse.dim_date(o_review),
+        "dim_review": lambda: warehouse.dim_review(o_review),
+        "dim_atmospheric_condition": lambda: warehouse.dim_atmospheric_condition(o_temp, o_precip),
+    }, parallel_writes)
     dims = {n: scan_table(spark, out_root, spec(n))
             for n in ["dim_business", "dim_date", "dim_review", "dim_atmospheric_condition"]}
-    fact = warehouse.fact_rating(o_review, dims["dim_business"], dims["dim_date"],
-                                 dims["dim_atmospheric_condition"], dims["dim_review"])
-    # Files sorted by business keep one business's rows together, so the
-    # per-business report skips most row groups by their min/max statistics.
-    replace_table(fact, out_root, spec("fact_rating"), sort_within=["business_id"])
+    # The joined rows are read twice while ids are assigned (bucket counts,
+    # then numbering); keeping them avoids running the fact's joins twice.
+    rows = warehouse.fact_rows(o_review, dims["dim_business"], dims["dim_date"],
+                               dims["dim_atmospheric_condition"], dims["dim_review"])
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Files sorted by business keep one business's rows together, so the
+        # per-business report skips most row groups by their min/max statistics.
+        replace_table(assign_surrogate_key(rows, id_col="fact_id"), out_root, spec("fact_rating"),
+                      sort_within=["business_id"])
+    finally:
+        rows.unpersist()
     return row_counts(spark, out_root, [t.name for t in WAREHOUSE_TABLES])
 
 

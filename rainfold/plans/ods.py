@@ -190,7 +190,12 @@ def ods_open_and_close_time(docs: DataFrame) -> DataFrame:
 # --- events with weather -----------------------------------------------------------------
 
 def ods_checkin(docs: DataFrame, precipitation: DataFrame, temperature: DataFrame) -> DataFrame:
-    """One row per check-in time, with the weather ids of its day.
+    """One row per check-in time, with the weather ids of its day."""
+    return assign_surrogate_key(checkin_rows(docs, precipitation, temperature))
+
+
+def checkin_rows(docs: DataFrame, precipitation: DataFrame, temperature: DataFrame) -> DataFrame:
+    """Check-in rows before ids are assigned.
 
     Only the business id and the time list are kept before ``explode``, so the
     long lists of busy businesses expand without dragging other columns.
@@ -199,7 +204,7 @@ def ods_checkin(docs: DataFrame, precipitation: DataFrame, temperature: DataFram
              .select("business_id", casts.strict_timestamp("_piece").alias("date")))
     days = times.withColumn("_day", F.to_date("date"))
     rows = enrich_by_day(days, "_day", temperature, precipitation)
-    return assign_surrogate_key(_columns_without_id(rows, "checkin"))
+    return _columns_without_id(rows, "checkin")
 
 
 def _columns_without_id(df: DataFrame, table: str) -> DataFrame:

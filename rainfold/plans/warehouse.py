@@ -55,6 +55,13 @@ def fact_rating(ods_review: DataFrame, dim_business_df: DataFrame, dim_date_df:
     Weather is found again by date, not through the ids in ``ods_review``.
     Repeated dimension rows multiply fact rows, as inner joins do.
     """
+    rows = fact_rows(ods_review, dim_business_df, dim_date_df, dim_atmospheric_df, dim_review_df)
+    return assign_surrogate_key(rows, id_col="fact_id")
+
+
+def fact_rows(ods_review: DataFrame, dim_business_df: DataFrame, dim_date_df: DataFrame,
+              dim_atmospheric_df: DataFrame, dim_review_df: DataFrame) -> DataFrame:
+    """The fact's rows before ``fact_id`` is assigned."""
     reviews = ods_review.select("review_id", "business_id", F.to_date("date").alias("_day"),
                                 "cool", "funny", "star", "useful")
     biz = broadcast_if_small(dim_business_df.select(F.col("business_id").alias("_biz")))
@@ -67,8 +74,7 @@ def fact_rating(ods_review: DataFrame, dim_business_df: DataFrame, dim_date_df:
             .join(days, F.col("_day") == days["_d_date"], "inner")
             .join(atm, F.col("_day") == atm["_a_date"], "inner"))
     rows = rows.join(rev, rows["review_id"] == rev["_rid"], "inner")
-    rows = rows.select(*[c for c in spec("fact_rating").column_names if c != "fact_id"])
-    return assign_surrogate_key(rows, id_col="fact_id")
+    return rows.select(*[c for c in spec("fact_rating").column_names if c != "fact_id"])
 
 
 def business_weather_report(fact: DataFrame, dim_business_df: DataFrame, dim_date_df: DataFrame,
