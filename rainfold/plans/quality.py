@@ -413,6 +413,76 @@ def _dup_sql(t: str, c: str, key: str | None) -> str:
 DUPLICATE_STAGING_DOCUMENTS_SQL = "\nUNION ALL\n".join(
     _dup_sql(t, c, DOCUMENT_KEYS[t]) for t, c in STAGING_DOCUMENT_TABLES.items())
 
+def _quarantine_sql() -> str:
+    def j(doc, f):
+        return f"""json_extract_string({doc}, '$."{f}"')"""
+
+    def bad_long(e):
+        return f"({e} IS NOT NULL AND TRY_CAST(TRY_CAST({e} AS DECIMAL(38,0)) AS BIGINT) IS NULL)"
+
+    def bad_double(e):
+        return f"({e} IS NOT NULL AND TRY_CAST({e} AS DOUBLE) IS NULL)"
+
+    def bad_ts(e):
+        return f"({e} IS NOT NULL AND TRY_CAST(trim({e}) AS TIMESTAMP) IS NULL)"
+
+    def bad_bool(e):
+        return f"({e} IS NOT NULL AND lower({e}) NOT IN ('true', 'false'))"
+
+    def pieces(e, check):
+        return f"coalesce(list_bool_or(list_transform(string_split({e}, ','), lambda p: {check('p')})), false)"
+
+    checks = {
+        "stg_business": [bad_long(j("businessjson", "review_count"))]
+        + [bad_double(j("businessjson", f)) for f in ("stars", "latitude", "longitude")],
+        "stg_user": [f"({j('customerjson', 'average_stars')} IS NOT NULL AND "
+                     f"TRY_CAST({j('customerjson', 'average_stars')} AS DECIMAL(18,2)) IS NULL)"]
+        + [bad_long(j("customerjson", c)) for c in USER_COUNTERS] + [bad_ts(j("customerjson", "yelping_since"))]
+        + [f"({j('customerjson', 'elite')} <> '' AND {pieces(j('customerjson', 'elite'), bad_long)})"],
+        "stg_review": [bad_long(j("reviewjson", c)) for c in ("stars", "cool", "funny", "useful")]
+        + [bad_ts(j("reviewjson", "date"))],
+        "stg_tip": [bad_long(j("tipjson", "compliment_count")), bad_ts(j("tipjson", "date"))],
+        "stg_checkin": [pieces(j("checkinjson", "date"), bad_ts)],
+        "stg_covid": [bad_bool(j("covidjson", f)) for f in ("Call To Action enabled", "Grubhub enabled",
+                                                            "Request a Quote Enabled", "delivery or takeout")]
+        + [f"({j('covidjson', 'Temporary Closed Until')} <> 'FALSE' AND "
+           f"{bad_ts(j('covidjson', 'Temporary Closed Until'))})"],
+    }
+    parts = []
+    for table, col in STAGING_DOCUMENT_TABLES.items():
+        keys = ["business_id", "user_id"] if table == "stg_tip" else [DOCUMENT_KEYS[table]]
+        missing = " OR ".join(f"coalesce({j(col, k)}, '') = ''" for k in keys)
+        bad = " OR ".join(f"coalesce({c}, false)" for c in checks[table])
+        parts.append(f"""
+SELECT * FROM (
+  SELECT '{table}' AS table_name,
+         CASE WHEN NOT json_valid({col}) OR json_type({col}) <> 'OBJECT' THEN 'malformed'
+              WHEN {missing} THEN 'missing_key'
+              WHEN {bad} THEN 'bad_value' END AS reason,
+         {col} AS document, loaded_at
+  FROM {table}) WHERE reason IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_INVALID_DOCUMENTS_SQL = _quarantine_sql()
+
+
+def _load_counts_sql(tables, with_layer: bool = False) -> str:
+    from rainfold.plans import ods as o
+
+    parts = []
+    for t in tables:
+        source = (getattr(o, f"ODS_{t.name.upper()}_SQL") if t.layer == "ods"
+                  else f"{_model_sql()} SELECT * FROM t_{t.name}")
+        layer = f"'{t.layer}' AS layer, " if with_layer else ""
+        parts.append(f"SELECT {layer}'{t.name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({source})")
+    return "\nUNION ALL\n".join(parts)
+
+
+BUILD_ODS_SQL = _load_counts_sql([t for t in ALL_TABLES if t.layer == "ods"])
+BUILD_WAREHOUSE_SQL = _load_counts_sql([t for t in ALL_TABLES if t.layer == "warehouse"])
+REFRESH_WAREHOUSE_END_TO_END_SQL = _load_counts_sql(ALL_TABLES, with_layer=True)
+
 WEATHER_COVERAGE_GAPS_SQL = """
 WITH r AS (SELECT CAST(CAST(trim(json_extract_string(reviewjson, '$.date')) AS TIMESTAMP) AS DATE) AS day
            FROM stg_review),
