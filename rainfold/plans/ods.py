@@ -172,7 +172,7 @@ def ods_other_attribute(docs: DataFrame) -> DataFrame:
         if typ == "bigint":
             typed.append(casts.strict_long(col).alias(col))
         elif typ == "boolean":
-            typed.append(F.col(col).cast("boolean").alias(col))
+            typed.append(casts.strict_boolean(col).alias(col))
         else:
             typed.append(F.col(col))
     return assign_surrogate_key(texts.select("business_id", *typed))

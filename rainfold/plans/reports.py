@@ -20,10 +20,6 @@ from rainfold.operators.ranking import top_k_per_group
 from rainfold.plans import ods
 
 
-def _avg(sum_col: str, n_col: str) -> Column:
-    return (F.col(sum_col).cast("double") / F.col(n_col)).alias("avg_star")
-
-
 def _star_sums(df: DataFrame, by: list[str]) -> DataFrame:
     """Per group: fact rows, sum of stars and non-NULL stars, for exact means after re-grouping."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.sum("star").alias("_s"),
