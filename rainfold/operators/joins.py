@@ -8,15 +8,45 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 """Largest dimension broadcast to every task; bigger ones take a shuffle join."""
 
+BROADCAST_MAX_ESTIMATED_BYTES = 16 * 1024 * 1024
+"""Largest plan-size estimate accepted as proof of smallness without counting."""
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; otherwise leave the choice to Spark.
+# Plan nodes whose size estimate can only shrink or keep their input's bytes,
+# so an estimate over a plan made only of them bounds the real size from above.
+_NON_GROWING = {"Project", "Filter", "Aggregate", "Relation", "LogicalRelation", "LocalRelation",
+                "Deduplicate", "Distinct", "SubqueryAlias", "Union", "Window", "Sort", "Repartition",
+                "RepartitionByExpression", "ResolvedHint", "Limit", "GlobalLimit", "LocalLimit"}
 
-    Meant for dimension-like inputs (weather, dates, categories, businesses),
-    whose count is cheap next to the fact they are joined to.  Past the limit,
-    Spark plans a sort-merge join and adaptive execution may still convert or
-    split it at run time.
+
+def _estimated_upper_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate when the plan cannot grow rows beyond its scans, else None."""
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        names = {line.strip().lstrip(":+-! ").split(" ")[0].split("[")[0]
+                 for line in plan.toString().splitlines() if line.strip()}
+        names = {n for n in names if n and n[0].isalpha()}
+        if not names or not names <= _NON_GROWING:
+            return None
+        size = plan.stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_estimated_bytes: int = BROADCAST_MAX_ESTIMATED_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side is proven small; otherwise leave the choice to Spark.
+
+    The proof is the plan's size estimate when the plan only scans, filters,
+    projects or aggregates (an upper bound on its bytes), and otherwise a row
+    count.  Meant for dimension-like inputs (weather, dates, categories,
+    businesses), whose count is cheap next to the fact they are joined to.
+    Past the limit, Spark plans a sort-merge join and adaptive execution may
+    still convert or split it at run time.
     """
+    estimate = _estimated_upper_bytes(df)
+    if estimate is not None and estimate <= max_estimated_bytes:
+        return F.broadcast(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
