@@ -1,16 +1,20 @@
 """Graph algorithms on edge DataFrames: components, PageRank and triangles.
 
-Iterative algorithms checkpoint their state every round into the cluster's
-checkpoint folder, so lineage stays one round deep and a lost executor
-recomputes at most one round.  Per-round progress checks bring back a single
+Iterative algorithms write their state every round to the cluster's shared
+folder, so lineage stays one round deep and a lost executor recomputes at most
+one round.  Per-round progress checks bring back a single
 number to the driver, never the graph.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfold.session import scratch_path
+from rainfold.sources.fs import delete
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -25,68 +29,86 @@ def both_directions(pairs: DataFrame) -> DataFrame:
             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Least node id of each node's component, by min-label propagation to a fixed point.
+class RoundTables:
+    """State of an iterative job, one Parquet table a round in the cluster's shared folder.
+
+    A written table cuts the lineage and survives lost executors.  The table of
+    the round before is removed once its successor is complete, so disk use
+    stays at two rounds; the last table stays for the job's result.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.root, self.rounds = spark, scratch_path(spark, "rounds", uuid.uuid4().hex), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.rounds += 1
+        df.write.parquet(f"{self.root}/{self.rounds}")
+        if self.rounds > 1:
+            delete(self.spark, f"{self.root}/{self.rounds - 1}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{self.rounds}")
+
+
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Least node id of each node's component, whatever the length of its paths.
 
-    Each round a node takes the least label among itself and its neighbours,
-    then jumps to its label's label (pointer jumping), which shortens chains
-    so long paths converge in far fewer rounds than their length.  The result
-    is the fixed point, whatever the number of rounds.
+    Alternates two steps on edges held as (child, parent) with child > parent:
+    every node first links its larger neighbours to the least node it knows,
+    then its smaller ones.  Both keep the components, and the rounds needed grow
+    with the logarithm of the longest path.  The fixed point is one star around
+    the least node of each component.
     """
-    adj = both_directions(pairs).persist()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    try:
-        for _ in range(max_rounds):
-            sent = adj.join(labels, adj["src"] == labels["node"], "inner").select(
-                F.col("dst").alias("node"), F.col("label"))
-            best = (labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")))
-            hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-            jumped = (best.join(hop, best["label"] == hop["_n"], "left")
-                      .select("node", F.least(F.col("label"), F.coalesce("_l", F.col("label"))).alias("label")))
-            new = jumped.checkpoint()
-            changed = (new.join(labels.select(F.col("node").alias("_o"), F.col("label").alias("_ol")),
-                                new["node"] == F.col("_o"), "inner")
-                       .where(F.col("label") != F.col("_ol")).limit(1).count())
-            labels = new
-            if changed == 0:
-                break
-        return labels.select(F.col("node"), F.col("label"))
-    finally:
-        adj.unpersist()
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_rounds: int = 200) -> DataFrame:
+    rounds = RoundTables(nodes.sparkSession)
+    edges = rounds.keep(pairs.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        ends = both_directions(edges.select(F.col("parent").alias("a"), F.col("child").alias("b")))
+        least = ends.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("parent"))
+        larger = (ends.where(F.col("dst") > F.col("src")).join(least, "src")
+                  .select(F.col("dst").alias("child"), "parent").distinct())
+        own = larger.groupBy("child").agg(F.min("parent").alias("least"))
+        smaller = (larger.join(own, "child").where(F.col("parent") != F.col("least"))
+                   .select(F.col("parent").alias("child"), F.col("least").alias("parent")))
+        edges = rounds.keep(smaller.unionByName(own.withColumnRenamed("least", "parent")).distinct())
+    return (nodes.select("node").distinct().join(edges.withColumnRenamed("child", "node"), "node", "left")
+            .select("node", F.coalesce("parent", "node").alias("label")))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Stationary PageRank of a directed graph with distinct ``(src, dst)`` edges.
 
     Nodes are all edge ends.  Rank held by nodes without out-links is spread
-    evenly over all nodes, so ranks sum to 1.  Rounds stop when no rank moves
-    by more than ``tolerance`` (absolute), far inside a 0.1% relative bound
-    for ranks of order 1/N.
+    evenly over all nodes, so ranks sum to 1.  A round shrinks the total error
+    by the damping factor at least, so the error left after it is at most
+    damping / (1 - damping) times what the round moved.  Rounds stop when that
+    bound is under ``tolerance`` of the least possible rank, which holds every
+    rank to that relative error at any graph size.
     """
+    rounds = RoundTables(edges.sparkSession)
     e = edges.select("src", "dst").distinct()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = (e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))).checkpoint()
+    weighted = RoundTables(edges.sparkSession).keep(
+        e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w")))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
     has_out = outdeg.select(F.col("src").alias("_s"))
-    ranks = (nodes.join(has_out, nodes["node"] == has_out["_s"], "left")
-             .select("node", F.col("_s").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))).checkpoint()
-    for _ in range(max_rounds):
+    ranks = rounds.keep(nodes.join(has_out, nodes["node"] == has_out["_s"], "left")
+                        .select("node", F.col("_s").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"),
+                                F.lit(0.0).alias("_old")))
+    moved = 1.0
+    while moved * damping / (1.0 - damping) > tolerance * (1.0 - damping) / n:
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-               .select("node", "has_out",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old"))).checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
-        ranks = new.drop("_old")
-        if delta <= tolerance:
-            break
+        ranks = rounds.keep(ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
+                            .select("node", "has_out",
+                                    (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                                    F.col("rank").alias("_old")))
+        moved = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
     return ranks.select("node", "rank")
 
 
@@ -126,5 +148,5 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     return fwd.join(back, ["a", "b"], "left_semi")
 
 
-__all__ = ["undirected", "both_directions", "connected_components", "pagerank", "triangle_counts",
+__all__ = ["RoundTables", "undirected", "both_directions", "connected_components", "pagerank", "triangle_counts",
            "reciprocal_pairs"]

@@ -33,3 +33,9 @@ def file_signature(spark: SparkSession, path: str) -> list[str]:
         st = it.next()
         out.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return sorted(out)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder or file that the caller made itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
