@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.llm import simhash
+from rainfold.llm import decontamination, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,14 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), words_per_shingle=4, most_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and items of the benchmark in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.mark_contamination(docs, table(spark, folder, "benchmark"), window=10)
+    hit = F.aggregate("contamination.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "contamination.n_words", hit.alias("n_hit"),
+                        F.size("contamination.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
