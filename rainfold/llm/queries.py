@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.llm import decontamination, simhash
+from rainfold.llm import decontamination, mixing, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("contamination.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix by source weights takes."""
+    taken = mixing.mix(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return taken.groupBy("row_id", F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target").agg(
+        F.sum("words").alias("taken")).drop("row_id")
