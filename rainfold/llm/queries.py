@@ -6,16 +6,24 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.llm import decontamination, mixing, simhash
+from rainfold.llm import decontamination, files, mixing, simhash, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """Text of the lower-case word tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), words_per_shingle=4, most_bits=4)
@@ -38,3 +46,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = mixing.mix(table(spark, folder, "documents").select("doc_id", "text", "source"))
     return taken.groupBy("row_id", F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target").agg(
         F.sum("words").alias("taken")).drop("row_id")
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids to new files and list what the files hold."""
+    to = files.new_folder(spark, "tokens")
+    token_files.write_token_files(table(spark, folder, "documents"), to, word_tokenizer(), end_id=1)
+    return token_files.read_token_files(spark, to).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
