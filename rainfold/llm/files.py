@@ -25,7 +25,7 @@ def create(path: str) -> pa.NativeFile:
     """Open a new file for writing, with its folder."""
     system, inner = locate(path)
     system.create_dir(inner.rpartition("/")[0])
-    return system.open_output_stream(inner)
+    return system.open_output_stream(inner, compression=None)
 
 
 def map_file(path: str) -> pa.NativeFile:

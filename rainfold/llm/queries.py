@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.llm import decontamination, files, mixing, simhash, token_files
+from rainfold.llm import decontamination, files, mixing, simhash, token_files, toxicity, vector_search, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,33 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), to, word_tokenizer(), end_id=1)
     return token_files.read_token_files(spark, to).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Model:
+    """Fitted on the labels of four fifths of the ids; the other fifth is held out to judge it."""
+    return toxicity.train(docs, table(spark, folder, "labels"), F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.with_toxicity(docs, toxicity_model(spark, folder, docs), name="score").select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to new WARC archives and list what the archives hold."""
+    to = files.new_folder(spark, "archive")
+    warc.write_archives(table(spark, folder, "pages"), to)
+    number = lambda name: F.when(F.col(name) != "", F.col(name)).cast("long").alias(name)
+    return warc.read_archives(spark, to).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings of highest inner product for every hundredth one, on a scale of 1024 steps."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    vectors = table(spark, folder, "embeddings").where(F.forall("embedding", finite)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return vector_search.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
