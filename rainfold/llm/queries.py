@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.llm import decontamination, files, mixing, simhash, token_files, toxicity, vector_search, warc
+from rainfold.llm import (
+    decontamination,
+    files,
+    html_text,
+    mixing,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+    vector_search,
+    warc,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +95,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(F.forall("embedding", finite)).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
     return vector_search.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.with_visible_text(table(spark, folder, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the pattern matches, and all spans as kind:start:stop."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs, secret_scan.train(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(
+        F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"), listed("secrets").alias("spans"))
