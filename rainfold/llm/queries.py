@@ -17,6 +17,7 @@ from rainfold.llm import (
     files,
     html_text,
     mixing,
+    repeated_passages,
     secret_scan,
     simhash,
     token_files,
@@ -59,14 +60,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("words").alias("taken")).drop("row_id")
 
 
-def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token ids to new files and list what the files hold."""
+def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write documents as token ids to new files and list what the files hold."""
     to = files.new_folder(spark, "tokens")
-    token_files.write_token_files(table(spark, folder, "documents"), to, word_tokenizer(), end_id=1)
+    token_files.write_token_files(docs, to, word_tokenizer(), end_id=1)
     return token_files.read_token_files(spark, to).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in flat files."""
+    return written_tokens(spark, table(spark, folder, "documents"))
+
+
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Model:
     """Fitted on the labels of four fifths of the ids; the other fifth is held out to judge it."""
     return toxicity.train(docs, table(spark, folder, "labels"), F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
@@ -110,3 +116,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(
         F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all passages of 400 bytes that stand elsewhere too are cut."""
+    found = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    return found.select("doc_id", "kept.n_bytes", (F.col("kept.n_bytes") - F.octet_length("kept.octets")).alias("n_removed"),
+                        F.size("kept.spans").cast("long").alias("n_spans"), F.sha2("kept.octets", 256).alias("kept_sha256"))
