@@ -8,10 +8,16 @@ which lists what the token files hold.  ``folder`` has the tables ``documents``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainfold.llm import decontamination, files, mixing, queries, simhash, toxicity
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with the length of each text as it is now."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier takes for toxic go."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, folder, docs))
@@ -24,12 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages of the benchmark are cut out of the documents."""
-    return decontamination.remove_contamination(docs, queries.table(spark, folder, "benchmark"), window=10)
+    return recounted(decontamination.remove_contamination(docs, queries.table(spark, folder, "benchmark"), window=10))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources are taken by weight, so a document may come several times or not at all."""
-    return mixing.mixed_documents(docs)
+    return recounted(mixing.mixed_documents(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
