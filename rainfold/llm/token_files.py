@@ -33,11 +33,12 @@ PARTS = "part int, name string, width int, documents long, tokens long"
 class WordEncoder:
     """Encodes texts through a table of the ids of words seen before.
 
-    Only for tokenizers that never join or tell apart text across a space or
-    line feed, so that a text's ids are those of its words in turn.
+    Only for tokenizers that ignore case and never join text across a space or
+    line feed, or letters and the mark after them, so that a text's ids are
+    those of its words in turn.
     """
 
-    def __init__(self, tokenizer: str, most_words: int = 600_000) -> None:
+    def __init__(self, tokenizer: str, most_words: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer), most_words
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -48,10 +49,21 @@ class WordEncoder:
         if fresh := [w for w in {*words} if w not in self.known]:
             if len(self.known) > self.most_words:
                 self.known, fresh = {}, [*{*words}]
-            found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, f"<u{self.width}").tobytes()) for w, e in zip(fresh, found))
+            parts = [self.parts(w) for w in fresh]
+            new = [p for p in {p for pair in parts for p in pair} if p not in self.known]
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((p, np.array(e.ids, f"<u{self.width}").tobytes()) for p, e in zip(new, found))
+            self.known.update((w, self.known[stem] + self.known[mark]) for w, (stem, mark) in zip(fresh, parts))
         return b"".join(map(self.known.__getitem__, words))
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """A word of letters, in lower case if plain, and the mark after it; other words whole."""
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",", "!", "?", ";", ":") else (word, "")
+        if not stem.isalpha():
+            return word, ""
+        return stem.lower() if stem.isascii() else stem, mark
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text") -> None:
