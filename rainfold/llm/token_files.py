@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,12 @@ class WordEncoder:
         return stem.lower() if stem.isascii() else stem, mark
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, kept from task to task with the words it knows."""
+    return WordEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text") -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, to ``folder``.
@@ -79,7 +86,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         reach = n = 0
