@@ -28,7 +28,8 @@ from rainfold.operators.graph import RoundTables
 GRAM = 128
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STARTS_AT_ONCE = 1 << 20
-TASK_BYTES = 1 << 22
+TASK_BYTES = 1 << 20
+PACKED_BITS = 21
 
 
 def gram_hashes(octets: np.ndarray) -> np.ndarray:
@@ -69,8 +70,12 @@ def refine(bucket: np.ndarray, places: np.ndarray, offset: int) -> np.ndarray:
     their bucket keep theirs and are not sorted again.
     """
     shared = places[np.bincount(bucket[places], minlength=len(bucket))[bucket[places]] > 1]
-    later = bucket[np.minimum(shared + offset, len(bucket) - 1)]
-    order = np.lexsort((later, bucket[shared]))
+    later = bucket[shared + offset]
+    if len(bucket) <= 1 << PACKED_BITS:  # sorting plain numbers is far faster than sorting by two keys
+        packed = np.sort((bucket[shared] << PACKED_BITS | later) << PACKED_BITS | np.arange(len(shared)))
+        order = packed & (1 << PACKED_BITS) - 1
+    else:
+        order = np.lexsort((later, bucket[shared]))
     own, later = bucket[shared][order], later[order]
     new_own = np.concatenate(([True], own[1:] != own[:-1]))
     new = new_own | np.concatenate(([True], later[1:] != later[:-1]))
