@@ -51,9 +51,9 @@ class Model:
 def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, features: int = 2000, penalty: float = 1.0,
         steps: int = 200) -> Model:
     """Fit on labelled texts; ``toxic_share`` is the share of toxic texts where the model will be used."""
-    held = [np.unique(np.concatenate([*ngram_buckets(t)])) for t in texts]
+    held = [np.unique(np.concatenate([*ngram_buckets(t)])).astype(np.int32) for t in texts]
     buckets = 1 << BUCKET_BITS
-    counts = np.array([np.bincount(np.concatenate([[0], *(h for h, y in zip(held, toxic) if y == side)]).astype(np.int64),
+    counts = np.array([np.bincount(np.concatenate([np.zeros(1, np.int32), *(h for h, y in zip(held, toxic) if y == side)]),
                                    minlength=buckets) for side in (0, 1)])
     totals = np.bincount(toxic, minlength=2)
     share = (counts + 1) / (totals[:, None] + 2)
@@ -69,7 +69,6 @@ def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, features
     x[:, -1] = 1
     weight = np.where(toxic == 1, toxic_share / max(totals[1], 1), (1 - toxic_share) / max(totals[0], 1)) * len(texts)
     ridge = np.append(np.full(features, penalty), 0).astype(np.float32)
-    top = 0.0
     direction = np.ones(features + 1, np.float32)
     for _ in range(20):
         direction = x.T @ (weight * (x @ direction)).astype(np.float32)
