@@ -51,20 +51,23 @@ class Model:
 def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, features: int = 2000, penalty: float = 1.0,
         steps: int = 200) -> Model:
     """Fit on labelled texts; ``toxic_share`` is the share of toxic texts where the model will be used."""
-    held = [np.unique(np.concatenate([*ngram_buckets(t)])).astype(np.int32) for t in texts]
-    buckets = 1 << BUCKET_BITS
-    counts = np.array([np.bincount(np.concatenate([np.zeros(1, np.int32), *(h for h, y in zip(held, toxic) if y == side)]),
-                                   minlength=buckets) for side in (0, 1)])
     totals = np.bincount(toxic, minlength=2)
+    if not totals.all():
+        odds = (toxic_share + 1e-6) / (1 - toxic_share + 1e-6)
+        return Model(np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(1), float(np.log(odds)))
+    counts = np.zeros((2, 1 << BUCKET_BITS))
+    for text, side in zip(texts, toxic):
+        counts[side, np.unique(np.concatenate([*ngram_buckets(text)]))] += 1
     share = (counts + 1) / (totals[:, None] + 2)
     ratio = np.log(share[1] / share[0])
     evidence = np.where(counts.sum(axis=0) >= 2, np.abs(share[1] - share[0]) * np.abs(ratio), 0)
     chosen = np.argsort(-evidence, kind="stable")[:features]
-    feature = np.full(buckets, features, np.int32)
+    feature = np.full(1 << BUCKET_BITS, features, np.int32)
     feature[chosen] = np.arange(features)
     x = np.zeros((len(texts), features + 1), np.float32)
-    for row, h in zip(x, held):
-        row[feature[h]] = 1
+    for row, text in zip(x, texts):  # n-grams are read twice, as holding them takes far more than the texts
+        for buckets in ngram_buckets(text):
+            row[feature[buckets]] = 1
     x[:, :-1] *= ratio[chosen]
     x[:, -1] = 1
     weight = np.where(toxic == 1, toxic_share / max(totals[1], 1), (1 - toxic_share) / max(totals[0], 1)) * len(texts)
