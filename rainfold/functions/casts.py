@@ -30,7 +30,9 @@ def strict_long(col) -> Column:
 
 
 def lenient_long(col) -> Column:
-    return _c(col).try_cast("decimal(38,0)").try_cast("bigint")
+    """Integer reading, NULL for other text and for numbers with a fraction."""
+    number = _c(col).try_cast("decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def strict_double(col) -> Column:

@@ -4,7 +4,8 @@ Each document is parsed once with ``from_json`` against a schema that reads
 every wanted field as text: numbers keep their written form and nested
 objects keep their JSON text, so the typed casts that follow decide what is
 valid.  Keys are case-sensitive and may contain spaces.  A document that is
-not a JSON object fails the job (``FAILFAST``), as the load requires.
+not one JSON object, so also blank text or text after the object, fails the
+job, as the load requires.
 """
 
 from __future__ import annotations
@@ -25,8 +26,14 @@ def document_fields(doc, fields: list[str], strict: bool = True) -> Column:
     document that is not one JSON object; otherwise such a document gives NULL.
     """
     doc = F.col(doc) if isinstance(doc, str) else doc
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    return F.from_json(doc, text_schema(fields), {"mode": mode})
+    listed = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(text_schema(fields)),
+                         {"mode": "FAILFAST" if strict else "PERMISSIVE"})
+    bad = F.raise_error(F.lit("a document is not one JSON object")) if strict else F.lit(None)
+
+    def only(found: Column) -> Column:
+        return F.when((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.get(found, F.lit(0))).otherwise(bad)
+
+    return F.get(F.transform(F.array(listed), only), F.lit(0))  # parsed once, then looked at
 
 
 def shred_json(df: DataFrame, doc_col: str, fields: list[str], keep: list[str] | None = None,

@@ -1,58 +1,16 @@
-"""Join helpers: size-checked broadcasts and the load's lookup joins."""
+"""The load's lookup joins.
+
+Only daily tables are broadcast, as the calendar bounds them.  For all others
+Spark picks the join from the sizes it sees.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-"""Largest dimension broadcast to every task; bigger ones take a shuffle join."""
-
-BROADCAST_MAX_ESTIMATED_BYTES = 16 * 1024 * 1024
-"""Largest plan-size estimate accepted as proof of smallness without counting."""
-
-# Plan nodes whose size estimate can only shrink or keep their input's bytes,
-# so an estimate over a plan made only of them bounds the real size from above.
-_NON_GROWING = {"Project", "Filter", "Aggregate", "Relation", "LogicalRelation", "LocalRelation",
-                "Deduplicate", "Distinct", "SubqueryAlias", "Union", "Window", "Sort", "Repartition",
-                "RepartitionByExpression", "ResolvedHint", "Limit", "GlobalLimit", "LocalLimit"}
-
-
-def _estimated_upper_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate when the plan cannot grow rows beyond its scans, else None."""
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan()
-        names = {line.strip().lstrip(":+-! ").split(" ")[0].split("[")[0]
-                 for line in plan.toString().splitlines() if line.strip()}
-        names = {n for n in names if n and n[0].isalpha()}
-        if not names or not names <= _NON_GROWING:
-            return None
-        size = plan.stats().sizeInBytes()
-        return int(size if isinstance(size, int) else size.toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_estimated_bytes: int = BROADCAST_MAX_ESTIMATED_BYTES) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave the choice to Spark.
-
-    The proof is the plan's size estimate when the plan only scans, filters,
-    projects or aggregates (an upper bound on its bytes), and otherwise a row
-    count.  Meant for dimension-like inputs (weather, dates, categories,
-    businesses), whose count is cheap next to the fact they are joined to.
-    Past the limit, Spark plans a sort-merge join and adaptive execution may
-    still convert or split it at run time.
-    """
-    estimate = _estimated_upper_bytes(df)
-    if estimate is not None and estimate <= max_estimated_bytes:
-        return F.broadcast(df)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_key(df: DataFrame, dim: DataFrame, on: str | list[str], key: str, key_as: str,
-               dim_on: str | list[str] | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               dim_on: str | list[str] | None = None) -> DataFrame:
     """Swap a natural value for a dimension's surrogate key (inner join).
 
     Rows without a match drop out; a value held by several dimension rows
@@ -61,20 +19,17 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: str | list[str], key: str, key
     on = [on] if isinstance(on, str) else list(on)
     dim_on = on if dim_on is None else ([dim_on] if isinstance(dim_on, str) else list(dim_on))
     side = dim.select(*[F.col(d).alias(f"_k{i}") for i, d in enumerate(dim_on)], F.col(key).alias(key_as))
-    side = broadcast_if_small(side, max_rows)
     cond = [df[o] == side[f"_k{i}"] for i, o in enumerate(on)]
     return df.join(side, cond, "inner").drop(*[f"_k{i}" for i in range(len(on))])
 
 
-def enrich_by_day(df: DataFrame, day_col: str, temperature: DataFrame, precipitation: DataFrame,
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_by_day(df: DataFrame, day_col: str, temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Attach the ids of the temperature and precipitation rows of each event's day.
 
     The day must be in both series; a date present twice in a series
-    multiplies rows.  Both series are small daily tables, broadcast after a
-    size check, so the event side is never shuffled.
+    multiplies rows.  Both series are daily tables and broadcast, so the event side is never shuffled.
     """
-    t = broadcast_if_small(temperature.select(F.col("date").alias("_t_date"), F.col("id").alias("temperature_id")), max_rows)
-    p = broadcast_if_small(precipitation.select(F.col("date").alias("_p_date"), F.col("id").alias("precipitation_id")), max_rows)
+    t = F.broadcast(temperature.select(F.col("date").alias("_t_date"), F.col("id").alias("temperature_id")))
+    p = F.broadcast(precipitation.select(F.col("date").alias("_p_date"), F.col("id").alias("precipitation_id")))
     out = df.join(t, df[day_col] == t["_t_date"], "inner").drop("_t_date")
     return out.join(p, out[day_col] == p["_p_date"], "inner").drop("_p_date")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfold.operators.joins import broadcast_if_small
 
 
 def as_text(col: Column, dtype: str) -> Column:
@@ -48,7 +47,7 @@ def check_foreign_key(child: DataFrame, table_name: str, column: str,
                       parent: DataFrame, parent_column: str) -> DataFrame:
     """``(table_name, column_name, value, rows)`` for non-NULL child values without a parent row."""
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    keys = broadcast_if_small(parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
+    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     orphans = values.join(keys, values[column] == keys["_pk"], "left_anti")
     return orphans.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                           as_text(F.col(column), _dtype(child, column)).alias("value"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rainfold.functions import casts
 from rainfold.functions import text as tx
 from rainfold.functions.documents import object_as_map
-from rainfold.operators.joins import broadcast_if_small
 
 
 def _c(name: str) -> Column:
@@ -61,7 +60,7 @@ def flag_to_boolean(df: DataFrame, col: str, out: str | None = None) -> DataFram
 
 def align_series(left: DataFrame, right: DataFrame, on: str = "date") -> DataFrame:
     """Rows of two daily series on their common dates (a date repeated in either multiplies rows)."""
-    r = broadcast_if_small(right.withColumnRenamed(on, "_on"))
+    r = F.broadcast(right.withColumnRenamed(on, "_on"))
     return left.join(r, left[on] == r["_on"], "inner").drop("_on")
 
 
@@ -71,7 +70,7 @@ def require_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str | No
     Only the key is read from the dimension; repeated dimension keys
     multiply rows, as an inner join does.
     """
-    k = broadcast_if_small(dim.select(_c(dim_key or key).alias("_k")))
+    k = dim.select(_c(dim_key or key).alias("_k"))
     return df.join(k, df[key] == k["_k"], "inner").drop("_k")
 
 
@@ -83,7 +82,7 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFr
     """
     out = fact
     for i, (dim, fact_col, dim_key) in enumerate(dims):
-        d = broadcast_if_small(dim.withColumnRenamed(dim_key, f"_k{i}"))
+        d = dim.withColumnRenamed(dim_key, f"_k{i}")
         out = out.join(d, out[fact_col] == d[f"_k{i}"], "inner").drop(f"_k{i}")
     return out
 

@@ -23,7 +23,7 @@ from rainfold.functions.text import (blank_to_null, category_tokens, dict_flag,
                                      time_range_parts)
 from rainfold.model import (AMBIENCE_FLAGS, GOOD_FOR_MEAL_FLAGS, OTHER_ATTRIBUTES, PARKING_FLAGS,
                             USER_COUNTERS, spec)
-from rainfold.operators.joins import broadcast_if_small, enrich_by_day
+from rainfold.operators.joins import enrich_by_day
 from rainfold.operators.keys import assign_surrogate_key
 
 BUSINESS_FIELDS = ["business_id", "name", "address", "city", "state", "postal_code",
@@ -129,7 +129,7 @@ def ods_category(docs: DataFrame) -> DataFrame:
 def ods_category_business(docs: DataFrame, category: DataFrame) -> DataFrame:
     """One bridge row per category token, with the vocabulary id of its name."""
     tokens = category_tokens_of(docs)
-    vocab = broadcast_if_small(category.select(F.col("name").alias("_name"), F.col("id").alias("category_id")))
+    vocab = category.select(F.col("name").alias("_name"), F.col("id").alias("category_id"))
     rows = tokens.join(vocab, tokens["name"] == vocab["_name"], "inner").select("business_id", "category_id")
     return assign_surrogate_key(rows)
 

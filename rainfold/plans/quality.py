@@ -16,7 +16,6 @@ from rainfold.functions import casts
 from rainfold.functions.documents import document_fields, object_as_map, top_level_keys
 from rainfold.functions.text import split_pieces
 from rainfold.model import (ALL_TABLES, DOCUMENT_KEYS, STAGING_DOCUMENT_TABLES, USER_COUNTERS)
-from rainfold.operators.joins import broadcast_if_small
 from rainfold.operators.quality import as_text, check_foreign_key, check_primary_key, check_unique
 from rainfold.plans import ods
 
@@ -78,9 +77,9 @@ def reconcile_review_load(stg_review: DataFrame, tables: dict[str, DataFrame]) -
     """
     staged = ods.review_documents(stg_review).select(
         "business_id", F.to_date(casts.strict_timestamp("date")).alias("_day"))
-    t_days = broadcast_if_small(tables["temperature"].select(F.col("date").alias("_t")).distinct())
-    p_days = broadcast_if_small(tables["precipitation"].select(F.col("date").alias("_p")).distinct())
-    biz = broadcast_if_small(tables["business"].select(F.col("business_id").alias("_b"))
+    t_days = F.broadcast(tables["temperature"].select(F.col("date").alias("_t")).distinct())
+    p_days = F.broadcast(tables["precipitation"].select(F.col("date").alias("_p")).distinct())
+    biz = (tables["business"].select(F.col("business_id").alias("_b"))
                              .where(F.col("_b").isNotNull()).distinct())
     flagged = (staged.join(t_days, staged["_day"] == t_days["_t"], "left")
                .join(p_days, staged["_day"] == p_days["_p"], "left")

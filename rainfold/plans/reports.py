@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rainfold.functions import casts
 from rainfold.functions.text import split_pieces
-from rainfold.operators.joins import broadcast_if_small
 from rainfold.operators.ranking import top_k_per_group
 from rainfold.plans import ods
 
@@ -36,12 +35,12 @@ def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    d = broadcast_if_small(dim_date.select(F.col("id").alias("_date_id"), F.col("date")))
+    d = F.broadcast(dim_date.select(F.col("id").alias("_date_id"), F.col("date")))
     return fact.join(d, fact["date_id"] == d["_date_id"], "inner").drop("_date_id")
 
 
 def with_weather(fact: DataFrame, dim_atmospheric: DataFrame) -> DataFrame:
-    a = broadcast_if_small(dim_atmospheric.select(F.col("id").alias("_atm_id"),
+    a = F.broadcast(dim_atmospheric.select(F.col("id").alias("_atm_id"),
                                                   *[c for c in dim_atmospheric.columns if c not in ("id", "date")]))
     return fact.join(a, fact["atmospheric_condition_id"] == a["_atm_id"], "inner").drop("_atm_id")
 
@@ -53,15 +52,27 @@ def wet_label(precipitation: Column) -> Column:
 
 # --- OLAP ------------------------------------------------------------------------------------
 
-def olap_aggregate(fact: DataFrame, dim_business: DataFrame,
+def olap_aggregate(fact: DataFrame, dim_business: DataFrame, dim_date: DataFrame | None = None,
+                   dim_atmospheric: DataFrame | None = None,
                    by: tuple[str, ...] = ("business_id", "business_name")) -> DataFrame:
-    """Review count, mean star and vote totals per group of dimension columns."""
-    per_biz = fact.groupBy("business_id").agg(
+    """Review count, mean star and vote totals per group of dimension columns.
+
+    ``by`` may name any column of the dimensions given; one that two dimensions
+    have is taken from the first.  The fact is summed by key before it meets them.
+    """
+    dims = [(dim_business, "business_id", "business_id"), (dim_date, "date_id", "id"),
+            (dim_atmospheric, "atmospheric_condition_id", "id")]
+    left, used = list(by), []
+    for dim, key, own in dims:
+        if dim is not None and (found := [c for c in left if c in dim.columns]):
+            used.append((dim.select(F.col(own).alias(f"_{key}"), *found), key))
+            left = [c for c in left if c not in found]
+    rows = fact.groupBy(*[F.col(key).alias(f"_{key}") for _, key in used]).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("star").alias("_s"), F.count("star").alias("_ns"),
         F.sum("cool").alias("_cool"), F.sum("funny").alias("_funny"), F.sum("useful").alias("_useful"),
         F.count("cool").alias("_ncool"), F.count("funny").alias("_nfunny"), F.count("useful").alias("_nuseful"))
-    b = broadcast_if_small(dim_business)
-    rows = per_biz.join(b, "business_id", "inner")
+    for dim, key in used:
+        rows = rows.join(dim, f"_{key}")
     g = rows.groupBy(*by).agg(*[F.sum(c).alias(c) for c in
                                 ["_n", "_s", "_ns", "_cool", "_funny", "_useful", "_ncool", "_nfunny", "_nuseful"]])
     return g.select(*by, F.col("_n").cast("bigint").alias("reviews"),
@@ -100,7 +111,7 @@ def olap_slice_dice(fact: DataFrame, dim_date: DataFrame, address: DataFrame,
     kept = with_dates(fact, d)
     per_biz = kept.groupBy("business_id", F.year("date").alias("year"), "star").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("useful").alias("_u"))
-    where = broadcast_if_small(address.where(F.col("state").isin(*states))
+    where = (address.where(F.col("state").isin(*states))
                                .select("business_id", "state").distinct())
     rows = per_biz.join(where, "business_id", "inner")
     g = rows.groupBy("state", "year", "star").agg(F.sum("_n").alias("_n"), F.sum("_u").alias("_u"))
@@ -149,7 +160,7 @@ def business_wet_dry_gap(fact: DataFrame, dim_atmospheric: DataFrame, dim_busine
         F.sum(F.when(~F.col("_wet"), F.col("_n")).otherwise(0)).alias("dry_reviews"),
         (F.sum(F.when(F.col("_wet"), F.col("_s"))) / F.sum(F.when(F.col("_wet"), F.col("_ns")))).alias("wet_avg_star"),
         (F.sum(F.when(~F.col("_wet"), F.col("_s"))) / F.sum(F.when(~F.col("_wet"), F.col("_ns")))).alias("dry_avg_star"))
-    names = broadcast_if_small(dim_business.groupBy("business_id").agg(F.min("business_name").alias("business_name")))
+    names = dim_business.groupBy("business_id").agg(F.min("business_name").alias("business_name"))
     out = g.join(names, "business_id", "left")
     return out.select("business_id", "business_name", F.col("wet_reviews").cast("bigint"),
                       F.col("dry_reviews").cast("bigint"), F.col("wet_avg_star").cast("double"),
@@ -168,7 +179,7 @@ def temperature_anomaly_ratings(fact: DataFrame, dim_atmospheric: DataFrame) ->
 
 def business_categories(category_business: DataFrame, category: DataFrame) -> DataFrame:
     """Distinct ``(business_id, category)`` names of every business."""
-    names = broadcast_if_small(category.select(F.col("id").alias("_cid"), F.col("name").alias("category")))
+    names = category.select(F.col("id").alias("_cid"), F.col("name").alias("category"))
     return (category_business.join(names, category_business["category_id"] == names["_cid"], "inner")
             .select("business_id", "category").distinct())
 
@@ -180,7 +191,7 @@ def category_weather_impact(fact: DataFrame, dim_atmospheric: DataFrame, categor
     rows = with_weather(per_cond, dim_atmospheric).select(
         "business_id", wet_label(F.col("precipitation")).alias("wet"), "_n", "_s", "_ns")
     per_biz = _regroup(rows, ["business_id", "wet"])
-    cats = broadcast_if_small(business_categories(category_business, category))
+    cats = business_categories(category_business, category)
     joined = per_biz.join(cats, "business_id", "inner")
     return _finish(_regroup(joined, ["category", "wet"]), ["category", "wet"])
 
@@ -188,7 +199,7 @@ def category_weather_impact(fact: DataFrame, dim_atmospheric: DataFrame, categor
 def city_rating_summary(fact: DataFrame, address: DataFrame) -> DataFrame:
     """Businesses, reviews and mean star per state and city as written (no trimming or case folding)."""
     per_biz = _star_sums(fact, ["business_id"])
-    addr = broadcast_if_small(address.select("business_id", "state", "city"))
+    addr = address.select("business_id", "state", "city")
     joined = per_biz.join(addr, "business_id", "inner")
     g = joined.groupBy("state", "city").agg(F.count_distinct("business_id").alias("businesses"),
                                             F.sum("_n").alias("_n"), F.sum("_s").alias("_s"),
@@ -205,7 +216,7 @@ def attribute_rating_impact(fact: DataFrame, other_attribute: DataFrame,
                             attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Reviews and mean star for each value of selected business attributes (NULL is a value)."""
     per_biz = _star_sums(fact, ["business_id"])
-    attrs = broadcast_if_small(other_attribute.select("business_id", *attributes))
+    attrs = other_attribute.select("business_id", *attributes)
     joined = per_biz.join(attrs, "business_id", "inner")
     pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
                       for a in attributes])
@@ -329,7 +340,7 @@ def user_cohort_ratings(ods_user: DataFrame, ods_review: DataFrame) -> DataFrame
 
 def elite_rating_by_year(ods_review: DataFrame, user_elite: DataFrame) -> DataFrame:
     """Ratings written in the user's elite years against all others, per review year."""
-    elite_years = broadcast_if_small(user_elite.select(F.col("user_id").alias("_u"), F.col("elite").alias("_y"))
+    elite_years = (user_elite.select(F.col("user_id").alias("_u"), F.col("elite").alias("_y"))
                                      .distinct())
     per_user = ods_review.groupBy("user_id", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("star").alias("_s"), F.count("star").alias("_ns"))
@@ -344,8 +355,8 @@ def checkin_daily_weather(checkin: DataFrame, temperature: DataFrame, precipitat
     """Daily check-ins and businesses per weather-row pair, with that day's maximum and rainfall."""
     g = checkin.groupBy(F.to_date("date").alias("day"), "temperature_id", "precipitation_id").agg(
         F.count(F.lit(1)).alias("checkins"), F.count_distinct("business_id").alias("businesses"))
-    t = broadcast_if_small(temperature.select(F.col("id").alias("_tid"), F.col("max").alias("temperature_max")))
-    p = broadcast_if_small(precipitation.select(F.col("id").alias("_pid"), "precipitation"))
+    t = F.broadcast(temperature.select(F.col("id").alias("_tid"), F.col("max").alias("temperature_max")))
+    p = F.broadcast(precipitation.select(F.col("id").alias("_pid"), "precipitation"))
     out = g.join(t, g["temperature_id"] == t["_tid"], "left").join(p, g["precipitation_id"] == p["_pid"], "left")
     return out.select("day", "temperature_id", "precipitation_id", F.col("checkins").cast("bigint"),
                       F.col("businesses").cast("bigint"), "temperature_max", "precipitation")
@@ -374,7 +385,7 @@ def tip_weather_activity(tip: DataFrame, temperature: DataFrame, precipitation:
     per_day = tip.groupBy(F.to_date("date").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("compliment_count").alias("_s"),
         F.count("compliment_count").alias("_ns"))
-    w = broadcast_if_small(pairs)
+    w = pairs
     joined = per_day.join(w, per_day["_day"] == w["_d"], "left")
     label = F.when(F.col("_d").isNull(), F.lit("no_weather")).otherwise(wet_label(F.col("precipitation")))
     g = joined.groupBy(label.alias("wet")).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"),
@@ -392,7 +403,7 @@ def covid_status_summary(covid: DataFrame, address: DataFrame) -> DataFrame:
         F.max(F.col("temporary_closed_until").isNotNull()).alias("_closed"),
         F.max(F.col("covid_banner").isNotNull()).alias("_banner"))
     states = address.select(F.col("business_id").alias("_b"), "state").distinct()
-    joined = per_biz.join(broadcast_if_small(states), per_biz["business_id"] == F.col("_b"), "left")
+    joined = per_biz.join(states, per_biz["business_id"] == F.col("_b"), "left")
     g = joined.groupBy("state").agg(
         F.count_distinct("business_id").alias("businesses"),
         *[F.count_distinct(F.when(F.col(c), F.col("business_id"))).alias(n) for c, n in

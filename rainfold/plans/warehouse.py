@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfold.model import spec
-from rainfold.operators.joins import broadcast_if_small
 from rainfold.operators.keys import assign_surrogate_key
 
 ATMOSPHERE_ORDER = ["date", "temperature_min", "temperature_max", "temperature_normal_min",
@@ -43,7 +42,7 @@ def dim_atmospheric_condition(temperature: DataFrame, precipitation: DataFrame)
         F.col("normal_min").alias("temperature_normal_min"),
         F.col("normal_max").alias("temperature_normal_max"))
     p = precipitation.select(F.col("date").alias("_p_date"), "precipitation", "precipitation_normal")
-    rows = t.join(broadcast_if_small(p), t["date"] == p["_p_date"], "inner").drop("_p_date")
+    rows = t.join(F.broadcast(p), t["date"] == p["_p_date"], "inner").drop("_p_date")
     rows = rows.select(*[c for c in spec("dim_atmospheric_condition").column_names if c != "id"]).distinct()
     return assign_surrogate_key(rows, order_by=ATMOSPHERE_ORDER, bucket=F.col("date"))
 
@@ -64,9 +63,9 @@ def fact_rows(ods_review: DataFrame, dim_business_df: DataFrame, dim_date_df: Da
     """The fact's rows before ``fact_id`` is assigned."""
     reviews = ods_review.select("review_id", "business_id", F.to_date("date").alias("_day"),
                                 "cool", "funny", "star", "useful")
-    biz = broadcast_if_small(dim_business_df.select(F.col("business_id").alias("_biz")))
-    days = broadcast_if_small(dim_date_df.select(F.col("date").alias("_d_date"), F.col("id").alias("date_id")))
-    atm = broadcast_if_small(dim_atmospheric_df.select(F.col("date").alias("_a_date"),
+    biz = dim_business_df.select(F.col("business_id").alias("_biz"))
+    days = F.broadcast(dim_date_df.select(F.col("date").alias("_d_date"), F.col("id").alias("date_id")))
+    atm = F.broadcast(dim_atmospheric_df.select(F.col("date").alias("_a_date"),
                                                        F.col("id").alias("atmospheric_condition_id")))
     rev = dim_review_df.select(F.col("review_id").alias("_rid"))
     rows = (reviews

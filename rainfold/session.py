@@ -19,6 +19,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="rainfold-")
         sc.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)

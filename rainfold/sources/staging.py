@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfold.model import STAGING_DOCUMENT_TABLES, STAGING_FLAT_TABLES, STAGING_TABLES
+from rainfold.sources.fs import is_folder
 
 
 def staging_path(root: str, name: str) -> str:
@@ -64,7 +64,7 @@ def stream_documents(spark: SparkSession, path: str, schema, max_files_per_trigg
     reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", "false"))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, base = os.path.split(path.rstrip("/"))
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, _, base = path.rpartition("/")
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)

@@ -88,16 +88,14 @@ def stream_late_review_quarantine(spark: SparkSession, source: str, out: str, ch
                                   max_delay_days: int = 30, trigger_once: bool = True) -> DataFrame:
     """Route reviews staged more than ``max_delay_days`` after they were written to a quarantine table.
 
-    On-time rows go to ``<out>/on_time`` for the normal load; late rows to
+    On-time rows go to ``<out>/on_time`` with all their fields, for the normal load; late rows to
     ``<out>/quarantine``, which is returned.
     """
     stream = stream_documents(spark, source, document_schema("stg_review"))
-    rows = ods.review_documents(stream).select(
-        "review_id", "business_id", casts.strict_timestamp("date").alias("date"), "loaded_at")
+    rows = ods.review_documents(stream).withColumn("date", casts.strict_timestamp("date"))
     late = F.col("loaded_at") > F.col("date") + F.expr(f"INTERVAL {int(max_delay_days)} DAYS")
-    seconds = F.unix_timestamp(F.col("loaded_at").cast("timestamp")) - F.unix_timestamp(F.col("date").cast("timestamp"))
     tagged = rows.select("*", F.coalesce(late, F.lit(False)).alias("_late"),
-                         F.floor(seconds / 86400).cast("bigint").alias("lateness_days"))
+                         F.extract(F.lit("DAY"), F.col("loaded_at") - F.col("date")).cast("bigint").alias("lateness_days"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -9,6 +9,8 @@ would.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,9 +155,14 @@ def refresh_warehouse_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return jobs.refresh_warehouse_end_to_end(spark, root, scratch_path(spark, "loads", "refresh"))
 
 
+def folder_key(root: str) -> str:
+    """Name for what is kept about one staging folder, whatever files it holds by now."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def upsert_reviews_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the staged reviews into the current review table kept in the work folder."""
-    table = scratch_path(spark, "current", "review", jobs.staging_fingerprint(spark, root))
+    table = scratch_path(spark, "current", "review", folder_key(root))
     incoming = merge.keyed_versions(scan_documents(spark, root, "stg_review"), "reviewjson", "review_id")
     current = merge.merge_into_table(spark, incoming, table, "review_id")
     return merge.review_fields(current).select(*merge.REVIEW_COLUMNS)
@@ -163,7 +170,7 @@ def upsert_reviews_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_business_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the staged business profiles into the current business table kept in the work folder."""
-    table = scratch_path(spark, "current", "business", jobs.staging_fingerprint(spark, root))
+    table = scratch_path(spark, "current", "business", folder_key(root))
     incoming = merge.keyed_versions(scan_documents(spark, root, "stg_business"), "businessjson", "business_id")
     current = merge.merge_into_table(spark, incoming, table, "business_id")
     return merge.business_fields(current).select(*merge.BUSINESS_COLUMNS)
@@ -198,10 +205,10 @@ def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------------------
 # Each stream keeps its output and progress under a folder named for the
-# staging input, so running a job again resumes where it stopped.
+# staging folder, so running a job again resumes where it stopped.
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = scratch_path(spark, "streams", name, jobs.staging_fingerprint(spark, root))
+    base = scratch_path(spark, "streams", name, folder_key(root))
     return f"{base}/out", f"{base}/checkpoint"
 
 
