@@ -164,8 +164,10 @@ def test_secrets_keep_every_pattern_match(spark, words):
     assert found[66] == [("assign", 19, 33), ("hex", 34, 74)]
     assert found[67] == [("access", 0, 20)]
     assert all([k for k, _, _ in found[i]] == ["assign", "hex"] for i in range(6, 66)) and found[None] == []
-    plain = f"{words(9, 1)} value {hashlib.sha1(b'other').hexdigest()} {words(9, 2)}"
-    assert [plain[a:b] for a, b in tagger.spans(plain)] == [hashlib.sha1(b"other").hexdigest()]
+    beyond = hashlib.sha1(b"other").hexdigest().upper()
+    plain = f'{words(9, 1)} credential = "{beyond}" {words(9, 2)}'
+    assert not secret_scan.pattern_spans(plain)
+    assert [plain[a:b] for a, b in tagger.spans(plain)] == [beyond]
 
 
 def test_toxicity_on_held_out_texts(spark, words):
