@@ -20,9 +20,9 @@ WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 o
                    for c in range(256))
 """Lower-cases A-Z and blanks every ASCII byte but digits and letters; all other characters are word characters."""
 
-HITS = "struct<n_words:long,items:array<string>,spans:array<struct<start:long,stop:long>>>"
+HITS = "struct<n_words:long,items:array<string>,spans:array<struct<start:long,stop:long>>,kept:string>"
 HITS_ARROW = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())),
-                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
+                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.string())])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -165,7 +165,7 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = 10, name: str = "contamination",
                        block_bytes: int = 32_000_000) -> DataFrame:
-    """Add the struct ``name``: word count, items found and merged word spans of every document.
+    """Add the struct ``name``: word count, items found, merged word spans and, if there are any, the text left without them.
 
     A window is ``window`` consecutive words of an item; an item of fewer words
     is one window, and one without words none.  Null texts have no words.  A
@@ -195,16 +195,17 @@ def _searcher(phrases: Broadcast):
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier in batches:
             rows = []
-            for (words, items, spans), before in zip(phrases.value.find(t.as_py() for t in texts), earlier):
+            for text, (words, items, spans), before in zip(texts, phrases.value.find(t.as_py() for t in texts), earlier):
                 if before := before.as_py():
                     items = sorted({*items, *before["items"]})
                     old = np.array([(s["start"], s["stop"]) for s in before["spans"]], np.int64).reshape(-1, 2)
                     spans = merge_spans(np.concatenate((old, spans)))
                 rows.append({"n_words": words, "items": items,
-                             "spans": [{"start": a, "stop": b} for a, b in spans.tolist()]})
+                             "spans": [{"start": a, "stop": b} for a, b in spans.tolist()],
+                             "kept": cut_words(text.as_py(), spans.tolist()) if len(spans) else None})
             yield pa.array(rows, HITS_ARROW)
 
-    return search
+    return search.asNondeterministic()  # else a filter on the result would search every text twice
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
@@ -224,14 +225,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     Clean documents stay as they are, empty ones included.  ``options`` are
     those of :func:`mark_contamination`.
     """
-
-    @F.arrow_udf("string")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            yield pa.array([cut_words(t.as_py(), [(s["start"], s["stop"]) for s in found.as_py()])
-                            if len(found) else t.as_py() for t, found in zip(texts, spans)], pa.string())
-
     marked = mark_contamination(docs, benchmark, text, name="_found", **options)
     words = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     left = marked.where((words == 0) | (words < F.col("_found.n_words")))
-    return left.withColumn(text, cut(F.col(text), F.col("_found.spans"))).select(docs.columns)
+    return left.withColumn(text, F.coalesce("_found.kept", text)).select(docs.columns)
