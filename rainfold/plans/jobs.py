@@ -10,20 +10,22 @@ from files, not from the raw documents) and lets scans prune columns.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfold.model import ODS_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, spec
+from rainfold.model import ODS_TABLES, STAGING_DOCUMENT_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, spec
 from rainfold.operators.keys import assign_surrogate_key
 from rainfold.plans import ods, warehouse
 from rainfold.session import scratch_path
 from rainfold.sources.fs import exists, file_signature
-from rainfold.sources.staging import Staging, staging_path
+from rainfold.sources.staging import Staging, scan_staging, staging_path
 from rainfold.sources.tables import replace_table, scan_table, table_path
 
 
@@ -193,30 +195,103 @@ def load_model(spark: SparkSession, root: str) -> LoadedModel:
     return LoadedModel(root, {t.name: scan_table(spark, root, t) for t in ODS_TABLES + WAREHOUSE_TABLES})
 
 
-_MATERIALIZED: dict[tuple[str, str], str] = {}
-
-
-def staging_fingerprint(spark: SparkSession, staging_root: str) -> str:
+# What each table is built from, in the order in which its builder takes them.
+BUILT_FROM = {
+    "precipitation": ["stg_precipitation"],
+    "temperature": ["stg_temperature"],
+    "business": ["stg_business"],
+    "address": ["stg_business"],
+    "category": ["stg_business"],
+    "category_business": ["stg_business", "category"],
+    "ambience_attribute": ["stg_business"],
+    "good_for_meal_attribute": ["stg_business"],
+    "business_parking_attribute": ["stg_business"],
+    "other_attribute": ["stg_business"],
+    "open_and_close_time": ["stg_business"],
+    "checkin": ["stg_checkin", "precipitation", "temperature"],
+    "covid": ["stg_covid"],
+    "user": ["stg_user"],
+    "review": ["stg_review", "precipitation", "temperature"],
+    "tip": ["stg_tip"],
+    "user_elite": ["stg_user"],
+    "user_friend": ["stg_user"],
+    "dim_business": ["business"],
+    "dim_date": ["review"],
+    "dim_review": ["review"],
+    "dim_atmospheric_condition": ["temperature", "precipitation"],
+    "fact_rating": ["review", "dim_business", "dim_date", "dim_atmospheric_condition", "dim_review"],
+}
+
+
+def staging_behind(name: str) -> set[str]:
+    """The staging tables that a table depends on, directly or through other tables."""
+    return {name} if name in STAGING_TABLES else set().union(*map(staging_behind, BUILT_FROM[name]))
+
+
+def build_step(name: str) -> int:
+    """Tables of one step depend only on tables of earlier steps."""
+    return 0 if name in STAGING_TABLES else 1 + max(map(build_step, BUILT_FROM[name]))
+
+
+def staging_fingerprint(spark: SparkSession, staging_root: str, names: Iterable[str] = STAGING_TABLES) -> str:
     """Short hash of the staging files' names, sizes and modification times."""
     h = hashlib.sha256()
-    for name in STAGING_TABLES:
+    for name in sorted(names):
         for line in file_signature(spark, staging_path(staging_root, name)):
             h.update(line.encode())
     return h.hexdigest()[:16]
 
 
-def materialized_model(spark: SparkSession, staging_root: str) -> LoadedModel:
-    """Build the operational store and star schema once per staging input and reuse it.
+class StoredModel:
+    """The tables over one staging folder, each built and written when it is first read.
 
-    Reports over the model read these written tables.  The build lands in the
-    shared work folder and is keyed by the staging files' sizes and times, so
-    changed staging input gets a fresh build.
+    A table lies in the shared work folder under a hash of the staging files
+    behind it.  Finished tables so serve later sessions too, and new files renew
+    only the tables that depend on them.
     """
-    key = (staging_root.rstrip("/"), staging_fingerprint(spark, staging_root))
-    root = _MATERIALIZED.get(key)
-    if root is None or not exists(spark, table_path(root, "warehouse", "fact_rating")):
-        root = scratch_path(spark, "model", key[1])
-        build_ods(spark, staging_root, root)
-        build_warehouse(spark, root, root)
-        _MATERIALIZED[key] = root
-    return load_model(spark, root)
+
+    def __init__(self, spark: SparkSession, staging_root: str) -> None:
+        self.spark, self.staging_root = spark, staging_root
+
+    def root(self, name: str) -> str:
+        return scratch_path(self.spark, "model", staging_fingerprint(self.spark, self.staging_root, staging_behind(name)))
+
+    def missing(self, name: str) -> set[str]:
+        """The table and those it needs, as far as they were not written to their end."""
+        if name in STAGING_TABLES or exists(
+                self.spark, table_path(self.root(name), spec(name).layer, name) + "/_SUCCESS"):
+            return set()
+        return {name}.union(*map(self.missing, BUILT_FROM[name]))
+
+    def source(self, name: str) -> DataFrame:
+        if name not in STAGING_TABLES:
+            return scan_table(self.spark, self.root(name), spec(name))
+        staged = scan_staging(self.spark, self.staging_root, name)
+        return getattr(ods, f"{name[len('stg_'):]}_documents")(staged) if name in STAGING_DOCUMENT_TABLES else staged
+
+    def write(self, name: str) -> None:
+        builder = getattr(warehouse, name) if spec(name).layer == "warehouse" else getattr(ods, f"ods_{name}")
+        replace_table(builder(*map(self.source, BUILT_FROM[name])), self.root(name), spec(name),
+                      sort_within=["business_id"] if name == "fact_rating" else None)
+
+    def build(self, *names: str, parallel_writes: int = 8) -> None:
+        """Write what is missing of the named tables; those of one step by concurrent Spark jobs."""
+        missing = sorted(set().union(*map(self.missing, names)), key=build_step)
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            for _, step in groupby(missing, build_step):
+                list(pool.map(self.write, step))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        self.build(name)
+        return self.source(name)
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables."""
+        self.build(*BUILT_FROM)
+        return {name: self.source(name) for name in BUILT_FROM}
+
+
+def materialized_model(spark: SparkSession, staging_root: str) -> StoredModel:
+    """The tables that reports over a staging folder read."""
+    return StoredModel(spark, staging_root)

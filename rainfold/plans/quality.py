@@ -133,11 +133,13 @@ def profile_json_keys(staging: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, col in STAGING_DOCUMENT_TABLES.items():
         docs = staging[table].select(F.col(col).alias("_doc"))
-        members = docs.select(F.explode(top_level_keys("_doc")).alias("json_key"),
-                              object_as_map("_doc").alias("_m"))
+        # Only flags are carried along with each key, not the document's values.
+        flags = docs.select(top_level_keys("_doc").alias("_keys"), F.transform_values(
+            object_as_map("_doc"), lambda _, value: value.isNull()).alias("_null"))
+        members = flags.select(F.explode("_keys").alias("json_key"), "_null")
         parts.append(members.groupBy("json_key").agg(
             F.count(F.lit(1)).cast("bigint").alias("documents"),
-            F.count_if(F.try_element_at("_m", F.col("json_key")).isNull()).cast("bigint").alias("null_values"))
+            F.count_if(F.coalesce(F.try_element_at("_null", F.col("json_key")), F.lit(True))).cast("bigint").alias("null_values"))
             .select(F.lit(table).alias("table_name"), "json_key", "documents", "null_values"))
     return _union(parts)
 
@@ -148,8 +150,9 @@ def duplicate_staging_documents(staging: dict[str, DataFrame]) -> DataFrame:
     for table, col in STAGING_DOCUMENT_TABLES.items():
         key = DOCUMENT_KEYS[table]
         docs = staging[table].select(F.col(col).alias("_doc"))
+        digest = F.sha2("_doc", 256).alias("_doc")
         if key is None:
-            totals = docs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_doc").alias("distinct_documents"))
+            totals = docs.select(digest).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_doc").alias("distinct_documents"))
             parts.append(totals.select(
                 F.lit(table).alias("table_name"), F.col("rows").cast("bigint"),
                 F.col("distinct_documents").cast("bigint"),
@@ -157,7 +160,7 @@ def duplicate_staging_documents(staging: dict[str, DataFrame]) -> DataFrame:
                 F.lit(None).cast("bigint").alias("distinct_keys"),
                 F.lit(None).cast("bigint").alias("keys_with_versions")))
             continue
-        keyed = docs.select("_doc", document_fields("_doc", [key]).getField(key).alias("_key"))
+        keyed = docs.select(digest, document_fields("_doc", [key]).getField(key).alias("_key"))
         totals = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_doc").alias("distinct_documents"),
                            F.count_distinct("_key").alias("distinct_keys"))
         versions = (keyed.where(F.col("_key").isNotNull()).groupBy("_key")

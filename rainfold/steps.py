@@ -38,7 +38,8 @@ def scan_tabular(spark: SparkSession, root: str) -> DataFrame:
 def scan_table(spark: SparkSession, root: str) -> DataFrame:
     """The loaded review table, read back in full from storage."""
     m = jobs.materialized_model(spark, root)
-    return tables.scan_table(spark, m.root, spec("review"))
+    m.build("review")
+    return tables.scan_table(spark, m.root("review"), spec("review"))
 
 
 def replace_table(spark: SparkSession, root: str) -> DataFrame:

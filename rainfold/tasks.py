@@ -2,9 +2,9 @@
 
 ``staging_root`` is the folder holding the staging tables as
 ``<name>.parquet``.  Table jobs compute their table from staging; reports and
-checks read the operational store and star schema built from the same
-staging (``rainfold.plans.jobs.materialized_model``), as a deployed warehouse
-would.
+checks read those tables of the operational store and star schema that they
+need, built from the same staging on first use
+(``rainfold.plans.jobs.StoredModel``).
 """
 
 from __future__ import annotations
@@ -272,16 +272,16 @@ def find_orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_model(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts per constraint, written as a report table next to the model."""
+    """Violation counts per constraint, written as a report table in the work folder."""
     m = jobs.materialized_model(spark, root)
-    path = f"{m.root}/reports/validation"
+    path = scratch_path(spark, "reports", folder_key(root), "validation")
     quality.validate_model(m.tables).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def reconcile_review_load(spark: SparkSession, root: str) -> DataFrame:
     m = jobs.materialized_model(spark, root)
-    return quality.reconcile_review_load(scan_documents(spark, root, "stg_review"), m.tables)
+    return quality.reconcile_review_load(scan_documents(spark, root, "stg_review"), m)
 
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
