@@ -1,6 +1,7 @@
 """Operators on document texts against brute force on small made-up rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -184,3 +185,23 @@ def test_toxicity_on_held_out_texts(spark, words):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     blank = toxicity.train(docs, labels.where("false"))
     assert 0 <= blank.score("any") < 0.5
+
+
+def test_toxicity_of_long_texts(words):
+    # Made up for the test: toxic texts hold many of the rough words, and clean ones hold one now and then.
+    common, rough = words(300, 1).split(), [f"{word}zk" for word in words(60, 2).split()]
+    rng = random.Random(3)
+
+    def text(n_common, n_rough):
+        chosen = rng.choices(common, k=n_common) + rng.sample(rough, n_rough)
+        return " ".join(rng.sample(chosen, len(chosen)))
+
+    texts = [text(200, 10 if i % 3 == 0 else i % 2) for i in range(300)]
+    model = toxicity.fit(texts, np.array([int(i % 3 == 0) for i in range(300)]), 1 / 3)
+    clean = " ".join(text(200, i % 2) for i in range(1000))
+    toxic = text(200, 30)
+    assert len(clean) > toxicity.CHARS_AT_ONCE
+    assert model.score(text(200, 1)) < 0.5 and model.score(clean[:100_000]) < 0.5 and model.score(clean) < 0.5
+    assert model.score(" ".join(text(200, 10) for _ in range(100))) >= 0.5
+    for at in (0, 50_000, toxicity.CHARS_AT_ONCE - len(toxic) // 2):
+        assert model.score(f"{clean[:at]} {toxic} {clean[at:]}") >= 0.5
