@@ -38,6 +38,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
         "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 """By start tag: the open elements that it ends, and those beyond which it ends none."""
+HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
+"""Elements that may stand in a head; any other one ends it, as text does."""
 P_SCOPE = {"td", "th", "caption", "table", "button", "object"}
 
 
@@ -62,7 +64,10 @@ def tree_events(html: str) -> Iterator[tuple[str, str]]:
     at, size = 0, len(html)
     while at < size:
         found = MARKUP.search(html, at)
-        if not unseen and (text := html[at:found.start() if found else size]):
+        text = html[at:found.start() if found else size]
+        if opened and opened[-1][0] == "head" and text.strip(" \t\n\f\r"):
+            yield from close({"head"}, set())
+        if text and not unseen:
             yield "text", unescape(text)
         if not found:
             break
@@ -74,6 +79,8 @@ def tree_events(html: str) -> Iterator[tuple[str, str]]:
         if slash and tag != "br":
             yield from close({tag}, P_SCOPE - {tag} if tag not in ("table", "tr", "tbody", "body", "html") else set())
             continue
+        if opened and opened[-1][0] == "head" and tag not in HEAD:
+            yield from close({"head"}, set())
         if tag in ENDS:
             yield from close(*ENDS[tag])
         elif tag in BLOCK:

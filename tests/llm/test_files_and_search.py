@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from rainfold.llm import html_text, token_files, vector_search, warc
@@ -96,3 +97,12 @@ def test_top_products_match_brute_force(spark):
             expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(near, 1)}
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert vector_search.top_products(table.where("false"), asked.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><p>Text", "Text"),
+    ("<head> <meta charset=utf-8><style>p {}</style>\n Text <b>on</b>", "Text on"),
+    ("<head><noscript><img src=a></noscript><template>no</template><title>T</title></head>Text", "Text"),
+])
+def test_heads_without_end_tag(page, text):
+    assert html_text.visible_text(page) == text
