@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S)
 SPACE = re.compile(r"[ \t\n\f\r]+")
-HIDDEN = re.compile(r"(?:^|[\s\"'])hidden(?:[\s=/]|$)|style\s*=\s*[\"']?[^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
+NOT_STYLE = re.compile(r"/\*.*?\*/|\"[^\"]*\"|'[^']*'|\([^)]*\)", re.S)
+DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?\s*(?=;|$)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 """Elements without content."""
@@ -43,6 +45,24 @@ HEAD = frozenset("html head base basefont bgsound link meta title style script n
 P_SCOPE = {"td", "th", "caption", "table", "button", "object"}
 
 
+def attribute_values(attributes: str | None) -> dict[str, str]:
+    """Values by lower-case name; of a repeated attribute the first one counts."""
+    values: dict[str, str] = {}
+    for name, *quoted in ATTRIBUTE.findall(attributes or ""):
+        values.setdefault(name.lower(), unescape("".join(quoted)))
+    return values
+
+
+def is_hidden(attributes: str | None) -> bool:
+    """Whether an element's ``hidden`` attribute or its own style hides it; a style that displays it wins."""
+    if not attributes or not ("hidden" in (lower := attributes.lower()) or "style" in lower):
+        return False
+    values = attribute_values(attributes)
+    declared = DECLARED.findall(NOT_STYLE.sub("", values.get("style", "")))
+    style = {name.lower(): value.lower() for name, value, _ in sorted(declared, key=lambda d: bool(d[2]))}
+    return style.get("display", "none" if "hidden" in values else "") == "none" or style.get("visibility") == "hidden"
+
+
 def tree_events(html: str) -> Iterator[tuple[str, str]]:
     """The visible document in order: ``("text", text)``, and ``("start", tag)`` always matched by ``("end", tag)``."""
     opened: list[tuple[str, bool]] = []
@@ -85,7 +105,7 @@ def tree_events(html: str) -> Iterator[tuple[str, str]]:
             yield from close(*ENDS[tag])
         elif tag in BLOCK:
             yield from close({"p"}, P_SCOPE)
-        hid = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        hid = tag in UNSEEN or is_hidden(attributes)
         if tag in VOID:
             if not (unseen or hid):
                 yield "start", tag

@@ -106,3 +106,13 @@ def test_top_products_match_brute_force(spark):
 ])
 def test_heads_without_end_tag(page, text):
     assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("attributes, hidden", [
+    ('title="A hidden gem"', False), ('class="hidden md:block"', False), ('style="overflow: hidden !important"', False),
+    ('data-style="display:none"', False), ('style="display:none; display:block"', False), ("hidden", True),
+    ("class=a HIDDEN=''", True), ("style='color:red;Display : none!important;display:block'", True),
+    ("style=visibility:hidden", True), ('title="style" style="background:url(a;b);visibility:hidden;"', True),
+])
+def test_only_hidden_elements_are_left_out(attributes, hidden):
+    assert html_text.visible_text(f"a <span {attributes}>b</span>") == ("a" if hidden else "a b")
