@@ -4,7 +4,7 @@ Candidates are dealt into shards of bounded size and queries into blocks.  For
 each pair of the two, a ball tree over the shard is searched by branch and
 bound: a ball cannot hold a product above query x centre + length of query x
 radius.  Every query starts from the k-th score it reaches on a common sample,
-so no shard searches balls that another one has already beaten.
+so no shard searches balls that the sample has already beaten.
 """
 
 from __future__ import annotations
