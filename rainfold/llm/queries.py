@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.llm import (
+    collocations,
     decontamination,
+    embedding_duplicates,
     files,
+    hard_negatives,
     html_text,
     mixing,
     repeated_passages,
@@ -123,3 +126,22 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=400)
     return found.select("doc_id", "kept.n_bytes", (F.col("kept.n_bytes") - F.octet_length("kept.octets")).alias("n_removed"),
                         F.size("kept.spans").cast("long").alias("n_spans"), F.sha2("kept.octets", 256).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return embedding_duplicates.link_vectors(table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, on a scale of 256 steps; every seventh one has its label moved on."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rows = table(spark, folder, "embeddings").where(F.forall("embedding", finite)).select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"), positives=5, negatives=10, window=(30, 90))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two to four words that stand together more often than their parts suggest, by language."""
+    return collocations.collocations(table(spark, folder, "documents"), least=30, most=2000)
