@@ -87,18 +87,17 @@ def first_words(words: int, phrase: str = "phrase") -> Column:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``a``: occurrences of every word, and of phrases that have ``least`` or more.
 
-    Runs that begin with the same two words meet in one partition, so one
-    shuffle serves all phrases.  Only single words are summed up once more.
+    Runs that begin with the same two words meet in one partition, where all
+    phrases but single words get their final count.  Only what is frequent, and
+    one row per word and partition, goes on from there.
     """
-    dealt = run_counts(docs).withColumn("start", first_words(2, "run")).repartition("lang", "start")
-    length = F.length("phrase") - F.length(F.replace(F.col("phrase"), F.lit(" "))) + 1
-    found = dealt.groupBy("lang", first_words(1, "run").alias("phrase")).agg(F.sum("n").alias("a")).select(
-        "lang", F.lit(1).alias("words"), "phrase", "a")
-    for words in range(2, LONGEST + 1):
-        found = found.unionByName(
-            dealt.groupBy("lang", "start", first_words(words, "run").alias("phrase")).agg(F.sum("n").alias("a"))
-            .where((F.col("a") >= least) & (length == words)).select("lang", F.lit(words).alias("words"), "phrase", "a"))
-    return found
+    start = first_words(2, "run")
+    dealt = run_counts(docs).repartition("lang", start).select("lang", start.alias("start"), "run", "n")
+    length = F.length("run") - F.length(F.replace(F.col("run"), F.lit(" "))) + 1
+    begins = dealt.select("lang", "start", "run", "n", F.explode(F.sequence(F.lit(1), length)).alias("words"))
+    local = begins.groupBy("lang", "start", "words", F.expr("substring_index(run, ' ', words)").alias("phrase")).agg(
+        F.sum("n").alias("a")).where((F.col("words") == 1) | (F.col("a") >= least))
+    return local.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
 
 
 def paths(counts: DataFrame) -> DataFrame:
