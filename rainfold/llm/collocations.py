@@ -13,6 +13,7 @@ passages are one row when phrases inside longer ones are looked for.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from rainfold.operators.graph import RoundTables, connected_components
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 LONGEST = 4
+OCTETS_AT_ONCE = 1 << 23
+OCTETS_PER_PARTITION = 1 << 22
+MOST_PARTITIONS = 20_000
 WORDS_AT_ONCE = 1 << 21
 """Numbers of two words must fit 64 bits side by side, with room to spare."""
 
@@ -68,12 +72,14 @@ def run_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary()).to_pylist()
-                words = b".".join([*texts, b""]).lower().translate(table).replace(b".", b" . ").split()
-                for start in range(0, len(words), WORDS_AT_ONCE - LONGEST):
-                    part = words[start:start + WORDS_AT_ONCE] + [b"."]
-                    runs, counts = longest_runs(part, min(WORDS_AT_ONCE - LONGEST, len(words) - start))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(runs)), runs, pa.array(counts, pa.int64())], ["lang", "run", "n"])
+                parts = np.cumsum([len(text) for text in texts]) // OCTETS_AT_ONCE
+                for _, part in groupby(zip(parts, texts), key=lambda pair: pair[0]):
+                    words = b".".join([text for _, text in part]).lower().translate(table).replace(b".", b" . ").split()
+                    for start in range(0, len(words), WORDS_AT_ONCE - LONGEST):
+                        runs, counts = longest_runs([*words[start:start + WORDS_AT_ONCE], b"."],
+                                                    min(WORDS_AT_ONCE - LONGEST, len(words) - start))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(runs)), runs, pa.array(counts, pa.int64())], ["lang", "run", "n"])
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -89,10 +95,13 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     Runs that begin with the same two words meet in one partition, where all
     phrases but single words get their final count.  Only what is frequent, and
-    one row per word and partition, goes on from there.
+    one row per word and partition, goes on from there.  Partitions follow the
+    size of the texts, so that the counts of one fit in memory.
     """
     start = first_words(2, "run")
-    dealt = run_counts(docs).repartition("lang", start).select("lang", start.alias("start"), "run", "n")
+    octets = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    partitions = min(1 + octets // OCTETS_PER_PARTITION, MOST_PARTITIONS)
+    dealt = run_counts(docs).repartition(partitions, "lang", start).select("lang", start.alias("start"), "run", "n")
     length = F.length("run") - F.length(F.replace(F.col("run"), F.lit(" "))) + 1
     begins = dealt.select("lang", "start", "run", "n", F.explode(F.sequence(F.lit(1), length)).alias("words"))
     local = begins.groupBy("lang", "start", "words", F.expr("substring_index(run, ' ', words)").alias("phrase")).agg(
