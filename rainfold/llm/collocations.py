@@ -13,7 +13,7 @@ passages are one row when phrases inside longer ones are looked for.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,8 @@ from rainfold.operators.graph import RoundTables, connected_components
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 LONGEST = 4
-OCTETS_AT_ONCE = 1 << 23
-OCTETS_PER_PARTITION = 1 << 22
-MOST_PARTITIONS = 20_000
+OCTETS_AT_ONCE = 1 << 22
+RUNS_AT_ONCE = 1 << 19
 WORDS_AT_ONCE = 1 << 21
 """Numbers of two words must fit 64 bits side by side, with room to spare."""
 
@@ -90,23 +89,59 @@ def first_words(words: int, phrase: str = "phrase") -> Column:
     return F.substring_index(phrase, " ", words)
 
 
+def flows(rows: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of all words and phrases that the runs of one language begin with.
+
+    A phrase gets what flows through it: the edges that leave it and the runs
+    that end with it.  ``whole`` marks runs whose first two words have all their
+    runs here; other phrases are not measured against ``least`` yet.
+    """
+    words = pc.split_pattern(rows["run"].combine_chunks(), " ")
+    coded = words.flatten().dictionary_encode()
+    sizes = pc.list_value_length(words).to_numpy()
+    ids = np.zeros((len(rows), LONGEST), np.int64)
+    ids[np.arange(LONGEST) < sizes[:, None]] = coded.indices.to_numpy() + 1
+    size = len(coded.dictionary) + 1
+    first, last = ids[:, 0] * size + ids[:, 1], ids[:, 2] * size + ids[:, 3]
+    order = np.lexsort((last, first))
+    ids, first, last = ids[order], first[order], last[order]
+    n, whole = rows["n"].to_numpy()[order], rows["whole"].to_numpy()[order]
+    new = np.ones(len(rows), bool)
+    for length, keys in enumerate([(ids[:, 0],), (first,), (first, ids[:, 2]), (first, last)], 1):
+        new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+        at = np.flatnonzero(new)
+        total = np.add.reduceat(n, at)
+        kept = (ids[at, length - 1] > 0) & ((length == 1) | ~whole[at] | (total >= least))
+        parts = [coded.dictionary.take(pa.array(ids[at[kept], word] - 1)) for word in range(length)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(rows["lang"][0], int(kept.sum())), pa.repeat(pa.scalar(length, pa.int32()), int(kept.sum())),
+             pc.binary_join_element_wise(*parts, " "), pa.array(total[kept])], ["lang", "words", "phrase", "a"])
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``a``: occurrences of every word, and of phrases that have ``least`` or more.
 
-    Runs that begin with the same two words meet in one partition, where all
-    phrases but single words get their final count.  Only what is frequent, and
-    one row per word and partition, goes on from there.  Partitions follow the
-    size of the texts, so that the counts of one fit in memory.
+    Runs that begin with the same two words meet in one partition and follow
+    each other there, so tasks read them in parts of bounded size.  Only what is
+    frequent, words, and phrases at the edge of a part are summed up again.
     """
-    start = first_words(2, "run")
-    octets = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    partitions = min(1 + octets // OCTETS_PER_PARTITION, MOST_PARTITIONS)
-    dealt = run_counts(docs).repartition(partitions, "lang", start).select("lang", start.alias("start"), "run", "n")
-    length = F.length("run") - F.length(F.replace(F.col("run"), F.lit(" "))) + 1
-    begins = dealt.select("lang", "start", "run", "n", F.explode(F.sequence(F.lit(1), length)).alias("words"))
-    local = begins.groupBy("lang", "start", "words", F.expr("substring_index(run, ' ', words)").alias("phrase")).agg(
-        F.sum("n").alias("a")).where((F.col("words") == 1) | (F.col("a") >= least))
-    return local.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
+    pair = F.xxhash64("lang", first_words(2, "run"))
+    dealt = run_counts(docs).repartition(pair).withColumn("pair", pair).sortWithinPartitions("pair")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= RUNS_AT_ONCE):
+                rows, held = pa.Table.from_batches(held), []
+                pairs = rows["pair"].to_numpy()
+                rows = rows.append_column("whole", pa.array((pairs != pairs[0]) & (pairs != pairs[-1])))
+                for lang in pc.unique(rows["lang"]):
+                    yield from flows(rows.filter(pc.equal(rows["lang"], lang)), least)
+
+    return dealt.mapInArrow(count, "lang string, words int, phrase string, a long").groupBy(
+        "lang", "words", "phrase").agg(F.sum("a").alias("a")).where((F.col("words") == 1) | (F.col("a") >= least))
 
 
 def paths(counts: DataFrame) -> DataFrame:
@@ -123,7 +158,7 @@ def paths(counts: DataFrame) -> DataFrame:
     after = edges.select("lang", first_words(LONGEST - 1).alias("between"), "a", name.alias("b_edge"))
     joined = before.join(nodes, ["lang", "between", "a"]).join(after, ["lang", "between", "a"]).select(
         F.col("a_edge").alias("a"), F.col("b_edge").alias("b"))
-    chain = connected_components(edges.select(name.alias("node")), joined)
+    whole = connected_components(edges.select(name.alias("node")), joined)
 
     def walk(edges: pa.Table) -> pa.Table:
         follows = {}
@@ -138,7 +173,7 @@ def paths(counts: DataFrame) -> DataFrame:
             at = f"{at} {path[-1]}".partition(" ")[2]
         return pa.table({"lang": edges["lang"][:1], "path": [" ".join(path)], "a": edges["a"][:1]})
 
-    return edges.withColumn("node", name).join(chain, "node").groupBy("label").applyInArrow(
+    return edges.withColumn("node", name).join(whole, "node").groupBy("label").applyInArrow(
         walk, "lang string, path string, a long")
 
 

@@ -119,7 +119,9 @@ def collocations_by_loop(rows, least, most):
     return sorted(out)
 
 
-def test_collocations_match_a_loop(spark, words):
+@pytest.mark.parametrize("runs_at_once", [1 << 19, 1])
+def test_collocations_match_a_loop(spark, words, monkeypatch, runs_at_once):
+    monkeypatch.setattr(collocations, "RUNS_AT_ONCE", runs_at_once)
     passage = "This license text. " + words(30, 1)
     rows = [("en", f"{words(20, i % 7)} {passage}, A b\ta b a b; ab é É") for i in range(40)]
     rows += [(None, "x y z. x y, x y z w v"), (None, "x y z"), ("de", None), ("de", ""), ("de", " .,\n "), ("en", "a " * 5000)]
