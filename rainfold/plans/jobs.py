@@ -13,8 +13,9 @@ import hashlib
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from rainfold.sources.tables import replace_table, scan_table, table_path
 
 
 def row_counts(spark: SparkSession, root: str, names: list[str], with_layer: bool = False) -> DataFrame:
-    """``(table_name, row_count)`` of written tables, counted by Spark from the files."""
+    """``(table_name, row_count)`` of written tables, counted by Spark from the files as they are now."""
     parts = []
     for name in names:
         s = spec(name)
@@ -39,7 +40,8 @@ def row_counts(spark: SparkSession, root: str, names: list[str], with_layer: boo
         if with_layer:
             cols.insert(0, F.lit(s.layer).alias("layer"))
         parts.append(counted.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
+    counts = reduce(DataFrame.unionByName, parts)
+    return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def build_ods(spark: SparkSession, staging_root: str, out_root: str, measure_scale: int = 2,
@@ -180,6 +182,29 @@ def refresh_warehouse_end_to_end(spark: SparkSession, staging_root: str, out_roo
             .unionByName(star_counts.select(F.lit("warehouse").alias("layer"), "table_name", "row_count")))
 
 
+def publish_model_catalog(spark: SparkSession, staging_root: str, out_root: str) -> DataFrame:
+    """Load the model and give its 23 tables names: ``ods.<table>`` and ``warehouse.<table>`` in Spark's catalog.
+
+    Names refer to the files of the load, so there is no second copy, and the
+    next run replaces both.  Missing schemas are created; other tables in them
+    stay.  Names last as long as the catalog that the session uses.  Returns
+    what is found under each name: ``schema_name``, ``table_name``,
+    ``column_names`` and ``row_count``.
+    """
+    build_ods(spark, staging_root, out_root)
+    build_warehouse(spark, out_root)
+    found = []
+    for table in ODS_TABLES + WAREHOUSE_TABLES:
+        name = f"{table.layer}.`{table.name}`"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.layer}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({table.ddl()}) USING parquet LOCATION '{table_path(out_root, table.layer, table.name)}'")
+        named = spark.table(name)
+        found.append((table.layer, table.name, named.columns, named.count()))
+    return spark.createDataFrame(
+        found, "schema_name string, table_name string, column_names array<string>, row_count bigint")
+
+
 @dataclass
 class LoadedModel:
     """The 23 written tables of one load, read back from storage."""
@@ -242,19 +267,30 @@ def staging_fingerprint(spark: SparkSession, staging_root: str, names: Iterable[
     return h.hexdigest()[:16]
 
 
+@cache
+def builders_version() -> str:
+    """Short hash of the code that tables are built with."""
+    package = Path(__file__).parents[1]
+    code = [package / "model.py", package / "plans" / "ods.py", package / "plans" / "warehouse.py",
+            *sorted(package.glob("functions/*.py")), *sorted(package.glob("operators/*.py"))]
+    return hashlib.sha256(b"".join(path.read_bytes() for path in code)).hexdigest()[:8]
+
+
 class StoredModel:
     """The tables over one staging folder, each built and written when it is first read.
 
     A table lies in the shared work folder under a hash of the staging files
-    behind it.  Finished tables so serve later sessions too, and new files renew
-    only the tables that depend on them.
+    behind it and of the code that builds it.  Finished tables so serve later
+    sessions too, and new files or code renew the tables that depend on them.
     """
 
     def __init__(self, spark: SparkSession, staging_root: str) -> None:
         self.spark, self.staging_root = spark, staging_root
+        self.read: dict[str, DataFrame] = {}
 
     def root(self, name: str) -> str:
-        return scratch_path(self.spark, "model", staging_fingerprint(self.spark, self.staging_root, staging_behind(name)))
+        staged = staging_fingerprint(self.spark, self.staging_root, staging_behind(name))
+        return scratch_path(self.spark, "model", f"{staged}-{builders_version()}")
 
     def missing(self, name: str) -> set[str]:
         """The table and those it needs, as far as they were not written to their end."""
@@ -282,14 +318,16 @@ class StoredModel:
                 list(pool.map(self.write, step))
 
     def __getitem__(self, name: str) -> DataFrame:
-        self.build(name)
-        return self.source(name)
+        if name not in self.read:
+            self.build(name)
+            self.read[name] = self.source(name)
+        return self.read[name]
 
     @property
     def tables(self) -> dict[str, DataFrame]:
         """All tables."""
         self.build(*BUILT_FROM)
-        return {name: self.source(name) for name in BUILT_FROM}
+        return {name: self[name] for name in BUILT_FROM}
 
 
 def materialized_model(spark: SparkSession, staging_root: str) -> StoredModel:

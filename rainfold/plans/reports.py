@@ -432,6 +432,7 @@ def weekly_open_hours(open_and_close_time: DataFrame) -> DataFrame:
                     (F.col("_secs").cast("double") / 3600.0).alias("weekly_hours"))
 
 
+DAY = 24 * 3600
 WEEKDAYS = ["MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY"]
 
 
@@ -473,6 +474,109 @@ def approx_star_quantiles(fact: DataFrame, dim_date: DataFrame, accuracy: int =
                     *[F.get("_q", i).cast("bigint").alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
 
 
+def open_ranges(open_and_close_time: DataFrame) -> DataFrame:
+    """Per business, its opening times as merged ``ranges`` of seconds since Monday, 0:00.
+
+    A close not after the open lies on the next day, and Sunday's ranges go on
+    on Monday.  ``ranges`` are in order and do not overlap.
+    """
+    day = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("day_of_the_week")) - 1
+    start, length = day * DAY + _seconds(F.col("open_time")), _seconds(F.col("close_time")) - _seconds(F.col("open_time"))
+    stop = start + F.when(length <= 0, length + DAY).otherwise(length)
+    span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("stop"))
+    listed = open_and_close_time.where(
+        F.col("business_id").isNotNull() & F.col("open_time").isNotNull() & F.col("close_time").isNotNull() & (day >= 0))
+    cut = F.when(stop > 7 * DAY, F.array(span(start, F.lit(7 * DAY)), span(F.lit(0), stop - 7 * DAY))).otherwise(
+        F.array(span(start, stop)))
+    last = lambda done: F.element_at(done, -1)
+    joined = lambda done, new: F.when(
+        (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["stop"] >= new["start"]),
+        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(span(last(done)["start"], F.greatest(last(done)["stop"], new["stop"])))),
+    ).otherwise(F.concat(done, F.array(new)))
+    return listed.select("business_id", F.explode(cut).alias("range")).groupBy("business_id").agg(
+        F.array_sort(F.collect_set("range")).alias("ranges")).select(
+        "business_id", F.aggregate("ranges", F.lit([]).cast("array<struct<start:bigint,stop:bigint>>"), joined).alias("ranges"))
+
+
+def checkins_outside_hours(open_and_close_time: DataFrame, stg_checkin: DataFrame) -> DataFrame:
+    """Share of check-ins made while the business was listed as closed, to find wrong opening hours.
+
+    Check-ins are first counted per second of the week, so a busy business
+    brings no more rows to its ranges than a week has seconds.
+    """
+    moment = F.weekday("ts") * DAY + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts").cast("int")
+    counted = checkin_times(stg_checkin).where(F.col("ts").isNotNull()).groupBy(
+        "business_id", moment.alias("at")).agg(F.count("*").alias("n"))
+    is_open = F.exists("ranges", lambda r: (r["start"] <= F.col("at")) & (F.col("at") < r["stop"]))
+    g = counted.join(open_ranges(open_and_close_time), "business_id").groupBy("business_id").agg(
+        F.sum("n").alias("checkins"), F.sum(F.when(is_open, 0).otherwise(F.col("n"))).alias("outside"))
+    return g.select("*", (F.col("outside").cast("double") / F.col("checkins")).alias("share_outside"))
+
+
+def weather_spells(dim_atmospheric: DataFrame) -> DataFrame:
+    """``date``, ``kind`` (``wet`` or ``dry``) and ``day_of_spell`` of every day in a run of such days.
+
+    A run starts where the day before is of another kind.  Each day finds the
+    latest start in its year, or else in the years before, so no task needs the
+    whole calendar.
+    """
+    rain = dim_atmospheric.groupBy("date").agg(F.max("precipitation").alias("rain"))
+    kind = F.when(F.col("rain") > 0, "wet").when(F.col("rain") == 0, "dry")
+    days = rain.select("date", kind.alias("kind"), F.year("date").alias("year")).where("kind IS NOT NULL")
+    before = days.select(F.date_add("date", 1).alias("date"), "kind", F.lit(True).alias("goes_on"))
+    start = F.when(F.col("goes_on").isNull(), F.col("date"))
+    marked = days.join(before, ["date", "kind"], "left").withColumn("start", start)
+    years = marked.groupBy("kind", "year").agg(F.max("start").alias("start"))
+    earlier = years.select("kind", "year", F.max("start").over(
+        Window.partitionBy("kind").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    latest = F.max("start").over(Window.partitionBy("kind", "year").orderBy("date"))
+    return marked.withColumn("latest", latest).join(earlier, ["kind", "year"]).select(
+        "date", "kind", (F.datediff("date", F.coalesce("latest", "earlier")) + 1).cast("bigint").alias("day_of_spell"))
+
+
+def weather_spell_ratings(fact: DataFrame, dim_date: DataFrame, dim_atmospheric: DataFrame) -> DataFrame:
+    """Reviews and mean star by how many days rain or dry weather has lasted."""
+    rated = _star_sums(fact, ["date_id"]).join(dim_date.select(F.col("id").alias("date_id"), "date"), "date_id")
+    g = weather_spells(dim_atmospheric).join(_regroup(rated, ["date"]), "date", "left").groupBy("kind", "day_of_spell").agg(
+        F.count("*").alias("days"), F.coalesce(F.sum("_n"), F.lit(0)).alias("reviews"),
+        (F.sum("_s").cast("double") / F.sum("_ns")).alias("avg_star"))
+    return g
+
+
+def rating_cube(fact: DataFrame, dim_date: DataFrame, dim_atmospheric: DataFrame) -> DataFrame:
+    """Ratings by any mix of business, year and wet or dry day; NULL stands for all.
+
+    Ratings are summed up by all three first, so the subtotals are made of far
+    fewer rows than the fact has.
+    """
+    votes = ["cool", "funny", "useful"]
+    sums = fact.groupBy("business_id", "date_id", "atmospheric_condition_id").agg(
+        F.count("*").alias("n"), F.sum("star").alias("s"), F.count("star").alias("ns"), *[F.sum(v).alias(v) for v in votes])
+    rows = (sums.join(dim_date.select(F.col("id").alias("date_id"), F.year("date").alias("year")), "date_id")
+            .join(dim_atmospheric.select(F.col("id").alias("atmospheric_condition_id"),
+                                         wet_label(F.col("precipitation")).alias("wet")), "atmospheric_condition_id"))
+    return rows.cube("business_id", "year", "wet").agg(
+        F.sum("n").alias("reviews"), (F.sum("s").cast("double") / F.sum("ns")).alias("avg_star"),
+        *[F.sum(v).alias(f"total_{v}") for v in votes])
+
+
+def pandemic_delivery_activity(covid: DataFrame, stg_checkin: DataFrame, latest_reviews: DataFrame) -> DataFrame:
+    """Monthly check-ins, reviews and mean star of businesses with, without and of unknown delivery or takeout."""
+    offers = covid.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.when(F.max(F.coalesce("delivery_or_take_out", F.lit(False))), "yes").otherwise("no").alias("delivery"))
+    month = lambda column: F.trunc(F.col(column).cast("date"), "month").alias("month")
+    visits = checkin_times(stg_checkin).groupBy("business_id", month("ts")).agg(F.count("*").alias("checkins"))
+    rated = latest_reviews.groupBy("business_id", month("date")).agg(
+        F.count("*").alias("reviews"), F.sum("star").alias("s"), F.count("star").alias("ns"))
+    both = visits.unionByName(rated, allowMissingColumns=True).where(F.col("month").isNotNull()).groupBy(
+        "business_id", "month").agg(*[F.sum(c).alias(c) for c in ("checkins", "reviews", "s", "ns")])
+    g = both.join(offers, "business_id", "left").groupBy(F.coalesce("delivery", F.lit("unlisted")).alias("delivery"), "month")
+    return g.agg(F.count("business_id").alias("businesses"), F.coalesce(F.sum("checkins"), F.lit(0)).alias("checkins"),
+                 F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+                 (F.sum("s").cast("double") / F.sum("ns")).alias("avg_star"))
+
+
+
 # --- reference SQL (DuckDB over the staging tables) -------------------------------------
 # Built on the restated model: every loaded table is available as t_<name>.
 
@@ -699,3 +803,56 @@ SELECT text, CAST(count(DISTINCT review_id) AS BIGINT) AS review_ids,
        CAST(count(DISTINCT business_id) AS BIGINT) AS businesses
 FROM r WHERE text IS NOT NULL AND text <> '' GROUP BY text HAVING count(DISTINCT review_id) >= 2
 """
+
+CHECKINS_OUTSIDE_HOURS_SQL = _model() + f""",
+r AS (SELECT business_id, list_position(['MONDAY','TUESDAY','WEDNESDAY','THURSDAY','FRIDAY','SATURDAY','SUNDAY'],
+                                        day_of_the_week) - 1 AS d,
+             {_SECS.format('open_time')} AS o, {_SECS.format('close_time')} AS c
+      FROM t_open_and_close_time WHERE open_time IS NOT NULL AND close_time IS NOT NULL),
+s AS (SELECT business_id, d * 86400 + o AS a, d * 86400 + c + CASE WHEN c <= o THEN 86400 ELSE 0 END AS b FROM r WHERE d >= 0),
+p AS (SELECT row_number() OVER () AS id, * FROM (
+      SELECT json_extract_string(checkinjson, '$.business_id') AS business_id,
+             CAST(trim(unnest(string_split(json_extract_string(checkinjson, '$.date'), ','))) AS TIMESTAMP) AS ts FROM stg_checkin)),
+q AS (SELECT *, (isodow(ts) - 1) * 86400 + hour(ts) * 3600 + minute(ts) * 60 + second(ts) AS moment FROM p),
+i AS (SELECT DISTINCT q.id FROM q JOIN s ON s.business_id = q.business_id
+      AND ((a <= moment AND moment < b) OR (a <= moment + 604800 AND moment + 604800 < b)))
+SELECT business_id, CAST(count(*) AS BIGINT) AS checkins, CAST(count(*) - count(i.id) AS BIGINT) AS outside,
+       (count(*) - count(i.id)) / CAST(count(*) AS DOUBLE) AS share_outside
+FROM q LEFT JOIN i ON i.id = q.id WHERE business_id IN (SELECT business_id FROM s) GROUP BY 1
+"""
+
+WEATHER_SPELL_RATINGS_SQL = _model() + """,
+w AS (SELECT date, CASE WHEN max(precipitation) > 0 THEN 'wet' WHEN max(precipitation) = 0 THEN 'dry' END AS kind
+      FROM t_dim_atmospheric_condition GROUP BY 1),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY kind ORDER BY date) AS INT) AS spell FROM w WHERE kind IS NOT NULL),
+s AS (SELECT date, kind, row_number() OVER (PARTITION BY kind, spell ORDER BY date) AS day_of_spell FROM g),
+f AS (SELECT d.date, count(*) AS n, sum(f.star) AS s, count(f.star) AS ns
+      FROM t_fact_rating f JOIN t_dim_date d ON d.id = f.date_id GROUP BY 1)
+SELECT kind, day_of_spell, CAST(count(*) AS BIGINT) AS days, CAST(coalesce(sum(n), 0) AS BIGINT) AS reviews,
+       sum(s) / CAST(nullif(sum(ns), 0) AS DOUBLE) AS avg_star
+FROM s LEFT JOIN f ON f.date = s.date GROUP BY 1, 2
+"""
+
+RATING_CUBE_SQL = _model() + f"""
+SELECT f.business_id, CAST(year(d.date) AS INT) AS year, {_WET} AS wet, CAST(count(*) AS BIGINT) AS reviews,
+       avg(f.star) AS avg_star, CAST(sum(f.cool) AS BIGINT) AS total_cool, CAST(sum(f.funny) AS BIGINT) AS total_funny,
+       CAST(sum(f.useful) AS BIGINT) AS total_useful
+FROM {_FA} JOIN t_dim_date d ON d.id = f.date_id GROUP BY CUBE (1, 2, 3)
+"""
+
+PANDEMIC_DELIVERY_ACTIVITY_SQL = _model() + """,
+o AS (SELECT business_id, CASE WHEN bool_or(coalesce(delivery_or_take_out, false)) THEN 'yes' ELSE 'no' END AS delivery
+      FROM t_covid WHERE business_id IS NOT NULL GROUP BY 1),
+k AS (SELECT reviewjson AS d, row_number() OVER (PARTITION BY json_extract_string(reviewjson, '$.review_id')
+                                                 ORDER BY loaded_at DESC, reviewjson DESC) AS rn
+      FROM stg_review WHERE json_extract_string(reviewjson, '$.review_id') IS NOT NULL),
+e AS (SELECT json_extract_string(d, '$.business_id') AS business_id, CAST(trim(json_extract_string(d, '$.date')) AS TIMESTAMP) AS ts,
+             0 AS c, 1 AS r, CAST(CAST(json_extract_string(d, '$.stars') AS DECIMAL(38,0)) AS BIGINT) AS star FROM k WHERE rn = 1
+      UNION ALL
+      SELECT json_extract_string(checkinjson, '$.business_id'),
+             CAST(trim(unnest(string_split(json_extract_string(checkinjson, '$.date'), ','))) AS TIMESTAMP), 1, 0, NULL FROM stg_checkin)
+SELECT coalesce(delivery, 'unlisted') AS delivery, CAST(date_trunc('month', ts) AS DATE) AS month,
+       CAST(count(DISTINCT e.business_id) AS BIGINT) AS businesses, CAST(sum(c) AS BIGINT) AS checkins,
+       CAST(sum(r) AS BIGINT) AS reviews, avg(star) AS avg_star
+FROM e LEFT JOIN o ON o.business_id = e.business_id WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -10,13 +10,15 @@ need, built from the same staging on first use
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfold.functions.documents import document_fields
-from rainfold.plans import jobs, learning, merge, ods, quality, reports, social, warehouse
+from rainfold.plans import erasure, history, jobs, learning, merge, ods, quality, reports, social, warehouse
 from rainfold.session import scratch_path, work_dir
+from rainfold.sources.fs import is_folder
 from rainfold.sources.staging import Staging, scan_documents, scan_tabular, staging_path
 from rainfold.streaming import jobs as streams
 
@@ -138,44 +140,70 @@ def fact_rating(spark: SparkSession, root: str) -> DataFrame:
 
 # --- loads ----------------------------------------------------------------------------------
 
+def folder_key(root: str) -> str:
+    """Name for what is kept about one staging folder, whatever files it holds by now."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def build_ods(spark: SparkSession, root: str) -> DataFrame:
-    """Full operational load into the shared work folder; returns row counts per table."""
-    return jobs.build_ods(spark, root, scratch_path(spark, "loads", "current"))
+    """Full operational load into a place of its own for each staging folder; returns row counts per table."""
+    return jobs.build_ods(spark, root, scratch_path(spark, "loads", folder_key(root)))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full star refresh over the operational tables that ``build_ods`` writes for ``root``."""
-    out = scratch_path(spark, "loads", "current")
+    out = scratch_path(spark, "loads", folder_key(root))
     jobs.build_ods(spark, root, out)
     return jobs.build_warehouse(spark, out, out)
 
 
 def refresh_warehouse_end_to_end(spark: SparkSession, root: str) -> DataFrame:
-    """Load, rebuild, validate and reconcile into the shared work folder."""
-    return jobs.refresh_warehouse_end_to_end(spark, root, scratch_path(spark, "loads", "refresh"))
+    """Load, rebuild, validate and reconcile in a place of its own for each staging folder."""
+    return jobs.refresh_warehouse_end_to_end(spark, root, scratch_path(spark, "refreshed", folder_key(root)))
 
 
-def folder_key(root: str) -> str:
-    """Name for what is kept about one staging folder, whatever files it holds by now."""
-    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+def publish_model_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Load the model and publish its tables by name; each run takes the place of the one before."""
+    return jobs.publish_model_catalog(spark, root, scratch_path(spark, "published"))
+
+
+def erase_user_data(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
+    """Erase a user, by default the one with most staged reviews; the remaining data goes to a new folder."""
+    if user_id is None:
+        user_id = erasure.most_reviewing_user(scan_documents(spark, root, "stg_review"))
+    return erasure.erase_user(spark, root, scratch_path(spark, "erased", uuid.uuid4().hex), user_id)
 
 
 def upsert_reviews_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the staged reviews into the current review table kept in the work folder."""
-    table = scratch_path(spark, "current", "review", folder_key(root))
-    incoming = merge.keyed_versions(scan_documents(spark, root, "stg_review"), "reviewjson", "review_id")
-    current = merge.merge_into_table(spark, incoming, table, "review_id")
+    current = _merged(spark, root, "stg_review", "reviewjson", "review_id")
     return merge.review_fields(current).select(*merge.REVIEW_COLUMNS)
 
 
 def upsert_business_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the staged business profiles into the current business table kept in the work folder."""
-    table = scratch_path(spark, "current", "business", folder_key(root))
-    incoming = merge.keyed_versions(scan_documents(spark, root, "stg_business"), "businessjson", "business_id")
-    current = merge.merge_into_table(spark, incoming, table, "business_id")
+    current = _merged(spark, root, "stg_business", "businessjson", "business_id")
     return merge.business_fields(current).select(*merge.BUSINESS_COLUMNS)
 
 
+def _merged(spark: SparkSession, root: str, name: str, doc_col: str, key: str) -> DataFrame:
+    """The current-state table after merging the files that are new in a staging folder.
+
+    A table that is one file grows by being written anew, so each such file has
+    a current-state table of its own.
+    """
+    path = staging_path(root, name)
+    place = folder_key(root) if is_folder(spark, path) else jobs.staging_fingerprint(spark, root, [name])
+    incoming = merge.by_file(spark.read.parquet(path), doc_col, key)
+    return merge.merge_into_table(spark, incoming, scratch_path(spark, "current", name, place), key)
+
+
+def business_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Extend the history of business profiles kept in the work folder by the staged ones."""
+    incoming = merge.keyed_versions(scan_documents(spark, root, "stg_business"), "businessjson", "business_id")
+    return history.extend_history(spark, incoming, scratch_path(spark, "history", folder_key(root)))
+
+
 # --- models ------------------------------------------------------------------------------------
 
 def weather_star_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -431,6 +459,26 @@ def businesses_open_at(spark: SparkSession, root: str) -> DataFrame:
     return reports.businesses_open_at(jobs.materialized_model(spark, root)["open_and_close_time"])
 
 
+def checkins_outside_hours(spark: SparkSession, root: str) -> DataFrame:
+    hours = jobs.materialized_model(spark, root)["open_and_close_time"]
+    return reports.checkins_outside_hours(hours, scan_documents(spark, root, "stg_checkin"))
+
+
+def weather_spell_ratings(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.weather_spell_ratings(m["fact_rating"], m["dim_date"], m["dim_atmospheric_condition"])
+
+
+def rating_cube(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return reports.rating_cube(m["fact_rating"], m["dim_date"], m["dim_atmospheric_condition"])
+
+
+def pandemic_delivery_activity(spark: SparkSession, root: str) -> DataFrame:
+    covid = jobs.materialized_model(spark, root)["covid"]
+    return reports.pandemic_delivery_activity(covid, scan_documents(spark, root, "stg_checkin"), latest_reviews(spark, root))
+
+
 def duplicate_review_text(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_review_text(scan_documents(spark, root, "stg_review"))
 
