@@ -16,6 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfold.llm.columns import unused_name
+from rainfold.operators.graph import RoundTables
+
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                    for c in range(256))
 """Lower-cases A-Z and blanks every ASCII byte but digits and letters; all other characters are word characters."""
@@ -173,20 +176,23 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     once.  An existing column ``name`` is replaced.
 
     Items reach the tasks in blocks of about ``block_bytes`` of text, each
-    broadcast on its own and added to what earlier blocks found, so a benchmark
-    of any size is searched whole in bounded memory.  Documents are never
-    shuffled.
+    broadcast on its own.  What a block found is written before the next one is
+    sent, so a benchmark of any size is searched whole in bounded memory.
+    Documents are never shuffled.
     """
     content = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("item"),
                                F.coalesce(F.col(item_text), F.lit("")).alias("content"))
     size = content.agg(F.coalesce(F.sum(F.octet_length("content")), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
-    found = docs.withColumn(name, F.lit(None).cast(HITS))
+    found, tables = docs.withColumn(name, F.lit(None).cast(HITS)), RoundTables(docs.sparkSession)
     for block in range(blocks):
         mine = content.where(F.pmod(F.xxhash64("item", "content"), F.lit(blocks)) == block)
         phrases = Phrases([tuple(row) for row in mine.toLocalIterator()], window)
-        search = _searcher(docs.sparkSession.sparkContext.broadcast(phrases))
-        found = found.withColumn(name, search(F.col(text), F.col(name)))
+        sent = docs.sparkSession.sparkContext.broadcast(phrases)
+        found = found.withColumn(name, _searcher(sent)(F.col(text), F.col(name)))
+        if blocks > 1:
+            found = tables.keep(found)
+            sent.destroy()
     return found
 
 
@@ -225,7 +231,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     Clean documents stay as they are, empty ones included.  ``options`` are
     those of :func:`mark_contamination`.
     """
-    marked = mark_contamination(docs, benchmark, text, name="_found", **options)
-    words = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    left = marked.where((words == 0) | (words < F.col("_found.n_words")))
-    return left.withColumn(text, F.coalesce("_found.kept", text)).select(docs.columns)
+    found = unused_name(docs, "found")
+    marked = mark_contamination(docs, benchmark, text, name=found, **options)
+    words = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    left = marked.where((words == 0) | (words < F.col(f"{found}.n_words")))
+    return left.withColumn(text, F.coalesce(f"{found}.kept", text)).select(docs.columns)

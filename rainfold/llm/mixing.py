@@ -125,12 +125,10 @@ def mix(docs: DataFrame, order_by: tuple[str, ...] = ("doc_id", "text"), text: s
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix as documents: each as often as it is taken, the one cut at its source's target shortened.
+    """The mix as whole documents, each as often as it is taken.
 
-    ``options`` are those of :func:`mix`.
+    The document at its source's target is taken if that ends nearer to the
+    target than leaving it out.  ``options`` are those of :func:`mix`.
     """
-    taken = mix(docs, text=text, **options).where("words > 0")
-    pieces = F.split(F.col(f"row.{text}"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), ""))
-    return taken.withColumn("_text", F.coalesce(cut, F.col(f"row.{text}"))).select(
-        *[F.col("_text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    taken = mix(docs, text=text, **options).where((F.col("words") > 0) & (F.col("words") * 2 >= F.col("size")))
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -122,10 +122,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document once all passages of 400 bytes that stand elsewhere too are cut."""
+    """What is left of every document once all passages of 400 bytes that stand elsewhere too are cut.
+
+    In ``text``, what a cut leaves of a character is U+FFFD.
+    """
     found = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=400)
     return found.select("doc_id", "kept.n_bytes", (F.col("kept.n_bytes") - F.octet_length("kept.octets")).alias("n_removed"),
-                        F.size("kept.spans").cast("long").alias("n_spans"), F.sha2("kept.octets", 256).alias("kept_sha256"))
+                        F.size("kept.spans").cast("long").alias("n_spans"), F.sha2("kept.octets", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept.octets").cast("string")).alias("text"))
 
 
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -215,15 +215,18 @@ def fit(texts: list[str], steps: int = 150, rate: float = 0.3, penalty: float =
 
 
 def train(docs: DataFrame, text: str = "text", most_rows: int = 1000, longest: int = 20_000) -> Tagger:
-    """Fit on at most ``most_rows`` texts that look as if a pattern matches and as many others.
+    """Fit on at most ``most_rows`` different texts that look as if a pattern matches and as many others.
 
     They are picked by a hash of the text among those of up to ``longest``
-    characters, so reruns agree.
+    characters, so reruns agree, and no other text leaves its task.
     """
     texts = docs.select(F.col(text).alias("text")).where(F.length("text").between(1, longest))
     likely = F.col("text").rlike(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    picked = [texts.where(side).orderBy(F.xxhash64("text"), "text").limit(most_rows) for side in (likely, ~likely)]
-    return fit(sorted(picked[0].unionByName(picked[1]).toArrow()["text"].to_pylist()))
+    hashes = texts.select(likely.alias("likely"), F.xxhash64("text").alias("hash")).distinct()
+    first = F.row_number().over(Window.partitionBy("likely").orderBy("hash"))
+    picked = [row["hash"] for row in hashes.withColumn("n", first).where(F.col("n") <= most_rows).collect()]
+    chosen = texts.withColumn("hash", F.xxhash64("text")).where(F.col("hash").isin(picked)).groupBy("hash").agg(F.min("text").alias("text"))
+    return fit(sorted(row["text"] for row in chosen.collect()))
 
 
 def with_secrets(docs: DataFrame, tagger: Tagger, text: str = "text", name: str = "secrets") -> DataFrame:

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfold.llm.columns import unused_name
 from rainfold.operators.graph import RoundTables, connected_components
 
 SEED = 42
@@ -185,9 +186,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     groups = near_duplicate_groups(docs, doc_id, text, words_per_shingle, most_bits)
     key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+    row = [unused_name(docs, "row_id"), unused_name(docs, "row_text")]
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        key("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_text")).distinct()
-    keyed = docs.withColumns({"_row_id": key(doc_id), "_row_text": F.xxhash64(text)})
-    found = keyed.join(kept, (F.col("_row_id") == F.col("_kept_id")) & (F.col("_row_text") == F.col("_kept_text")),
-                       "left_semi")
-    return found.dropDuplicates(["_row_id", "_row_text"]).select(docs.columns)
+        key("doc_id").alias(row[0]), F.col("text_hash").alias(row[1])).distinct()
+    keyed = docs.withColumns(dict(zip(row, (key(doc_id), F.xxhash64(text)))))
+    return keyed.join(kept, row, "left_semi").dropDuplicates(row).select(docs.columns)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfold.llm.columns import unused_name
+
 LENGTHS = (3, 4, 5, 6)
 BUCKET_BITS = 20
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -150,4 +152,5 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text", name: str =
 
 def drop_toxic(docs: DataFrame, model: Model, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
-    return with_toxicity(docs, model, text, "_toxicity").where(F.col("_toxicity") < threshold).select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return with_toxicity(docs, model, text, score).where(F.col(score) < threshold).select(docs.columns)

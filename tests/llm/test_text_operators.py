@@ -151,7 +151,10 @@ def test_mix_meets_its_targets(spark, words):
         assert mine[0].target == pytest.approx(target) and abs(sum(r.taken for r in mine) - target) <= 1
     again = mixing.mixed_documents(docs.repartition(5), block_words=64)
     assert again.columns == docs.columns
-    assert sum(len(r.text.split()) for r in again.collect()) == sum(r.taken for r in got)
+    whole, sizes = again.collect(), {r.text: len((r.text or "").split()) for r in docs.collect()}
+    assert {r.text for r in whole} <= set(sizes)
+    off = sum(sizes[r.text] for r in whole) - sum(r.taken for r in got)
+    assert abs(off) <= len({r.target for r in got}) * max(sizes.values()) / 2
 
 
 def test_secrets_keep_every_pattern_match(spark, words):
