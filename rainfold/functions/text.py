@@ -46,7 +46,7 @@ def split_pieces(col, delimiter: str = ",") -> Column:
 
 
 # H:M or H:M:S clock text, hours and minutes of one or two digits.
-_CLOCK = r"^\s*(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\s*$"
+_CLOCK = r"^\s*([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d))?\s*$"
 
 
 def clock_text(col) -> Column:
@@ -63,10 +63,25 @@ def clock_text(col) -> Column:
 def time_range_parts(col) -> tuple[Column, Column]:
     """``(open, close)`` clock texts of an ``H:M-H:M`` range, split at the first ``-``.
 
-    A missing part gives NULL; ranges are kept as written, overnight or not.
+    A missing or empty part gives NULL, and one that is no time fails the job;
+    ranges are kept as written, overnight or not.
     """
+    def strict(part: Column) -> Column:
+        message = F.concat(F.lit("cannot read as a time: "), part)
+        return F.when(_unreadable(part), F.raise_error(message)).otherwise(clock_text(part))
+
+    pieces = F.split(_c(col), "-", -1)
+    return strict(F.get(pieces, 0)), strict(F.get(pieces, 1))
+
+
+def _unreadable(part: Column) -> Column:
+    return F.coalesce((F.trim(part) != "") & clock_text(part).isNull(), F.lit(False))
+
+
+def unreadable_range(col) -> Column:
+    """Whether a range holds a part that :func:`time_range_parts` would fail on."""
     pieces = F.split(_c(col), "-", -1)
-    return clock_text(F.get(pieces, 0)), clock_text(F.get(pieces, 1))
+    return _unreadable(F.get(pieces, 0)) | _unreadable(F.get(pieces, 1))
 
 
 # --- Python-literal dictionaries -------------------------------------------------

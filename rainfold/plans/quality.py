@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfold.functions import casts
-from rainfold.functions.documents import document_fields, object_as_map, top_level_keys
-from rainfold.functions.text import split_pieces
-from rainfold.model import (ALL_TABLES, DOCUMENT_KEYS, STAGING_DOCUMENT_TABLES, USER_COUNTERS)
+from rainfold.functions.documents import document_fields, member, object_as_map, top_level_keys
+from rainfold.functions.text import sentinel_to_null, split_pieces, unreadable_range
+from rainfold.model import (ALL_TABLES, DOCUMENT_KEYS, OTHER_ATTRIBUTES, STAGING_DOCUMENT_TABLES, USER_COUNTERS)
 from rainfold.operators.quality import as_text, check_foreign_key, check_primary_key, check_unique
 from rainfold.plans import ods
 
@@ -106,26 +106,32 @@ def reconcile_review_load(stg_review: DataFrame, tables: dict[str, DataFrame]) -
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, exact distinct non-NULL values, least and greatest value as text.
 
-    One aggregate computes every statistic of every column; the result is
-    reshaped to one row per column inside Spark.
+    Counts and extremes of all columns come from one aggregate.  Distinct values
+    are counted on 128-bit digests, one row for each of a column's values, so
+    long texts are never shuffled.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
-        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    digests = F.array(*[F.unhex(F.md5(F.col(f"`{name}`").cast("string").cast("binary"))) for name in df.columns])
+    values = df.select(F.posexplode(digests).alias("column", "digest")).where(F.col("digest").isNotNull()).distinct()
+    counted = values.groupBy("column").agg(F.count("*").alias("distinct_values"))
     stats = df.agg(*aggs)
     per_column = []
     for i, field in enumerate(df.schema.fields):
         dtype = field.dataType.simpleString()
         per_column.append(F.struct(
+            F.lit(i).alias("column"),
             F.lit(field.name).alias("column_name"),
             F.col("_rows").cast("bigint").alias("rows"),
             (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
             as_text(F.col(f"_lo{i}"), dtype).alias("min_value"),
             as_text(F.col(f"_hi{i}"), dtype).alias("max_value")))
-    return stats.select(F.explode(F.array(*per_column)).alias("_c")).select("_c.*")
+    rows = stats.select(F.explode(F.array(*per_column)).alias("_c")).select("_c.*")
+    return rows.join(counted, "column", "left").select(
+        "column_name", "rows", "nulls", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value", "max_value")
 
 
 def profile_json_keys(staging: dict[str, DataFrame]) -> DataFrame:
@@ -218,6 +224,10 @@ def _bad_ts(c):
     return c.isNotNull() & casts.lenient_timestamp(c).isNull()
 
 
+def _bad_boolean(c):
+    return c.isNotNull() & c.try_cast("boolean").isNull()
+
+
 def _bad_bool_text(c):
     return c.isNotNull() & casts.lenient_boolean_text(c).isNull()
 
@@ -227,6 +237,9 @@ def _bad_values(table: str, d) -> "F.Column":
     f = d.getField
     if table == "stg_business":
         checks = [_bad_long(f("review_count"))] + [_bad_double(f(x)) for x in ("stars", "latitude", "longitude")]
+        checks.append(F.exists(F.map_values(object_as_map(f("hours"))), unreadable_range))
+        plain, bad = object_as_map(f("attributes")), {"bigint": _bad_long, "boolean": _bad_boolean}
+        checks += [bad[kind](sentinel_to_null(member(plain, key), "None")) for key, _, kind in OTHER_ATTRIBUTES if kind in bad]
     elif table == "stg_user":
         checks = ([f("average_stars").isNotNull() & casts.lenient_measure(f("average_stars")).isNull()]
                   + [_bad_long(f(c)) for c in USER_COUNTERS] + [_bad_ts(f("yelping_since"))]
@@ -255,7 +268,7 @@ def screen_documents(stg: DataFrame, table: str) -> DataFrame:
     d = document_fields(col, _FIELDS[table], strict=False)
     keys = ["business_id", "user_id"] if table == "stg_tip" else [DOCUMENT_KEYS[table]]
     missing = reduce(lambda a, b: a | b, [F.coalesce(d.getField(k), F.lit("")) == "" for k in keys])
-    reason = (F.when(F.json_object_keys(F.col(col)).isNull(), F.lit("malformed"))
+    reason = (F.when(d.isNull(), F.lit("malformed"))
               .when(missing, F.lit("missing_key"))
               .when(_bad_values(table, d), F.lit("bad_value")))
     return stg.withColumn("reason", reason)

@@ -48,3 +48,12 @@ def test_quarantine_finds_planted_rows(spark, scratch):
     compare(tasks.quarantine_invalid_documents(spark, root), root, quality.QUARANTINE_INVALID_DOCUMENTS_SQL)
     valid = quality.valid_documents(Staging.load(spark, root).review, "stg_review")
     assert [r["reviewjson"] for r in valid.collect()] == [REVIEWS[0]]
+
+
+def test_business_attributes_hours_and_trailing_text(spark):
+    good = '{"business_id":"b","attributes":{"HasTV":"None","RestaurantsPriceRange2":"2"},"hours":{"Monday":"8:0-"}}'
+    reasons = {good: None, good + " {}": "malformed", good.replace("None", "perhaps"): "bad_value",
+               good.replace('"2"', '"cheap"'): "bad_value", good.replace("8:0", "25:99"): "bad_value"}
+    staged = spark.createDataFrame([(d, None) for d in reasons], "businessjson string, loaded_at timestamp_ntz")
+    found = quality.screen_documents(staged, "stg_business").collect()
+    assert {r.businessjson: r.reason for r in found} == reasons
