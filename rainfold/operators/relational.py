@@ -78,7 +78,7 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFr
     """Join a fact to several dimensions given as ``(dimension, fact column, dimension key)``.
 
     Dimension columns are prefixed by nothing; keys are dropped after the
-    join.  Each dimension is broadcast only when its row count allows.
+    join.  Spark picks each join from the tables' real sizes.
     """
     out = fact
     for i, (dim, fact_col, dim_key) in enumerate(dims):

@@ -5,7 +5,7 @@ builder takes that shredded frame, so a full load parses each document once.
 Each builder returns exactly its table's columns, ids included.
 
 Scale notes: shredding, splitting and flag reading are narrow (no shuffle).
-Weather lookups broadcast the small daily series after a size check, so the
+Weather lookups broadcast the daily series, bounded by the calendar, so the
 large event tables are never shuffled for them.  Tables keyed by business
 (attribute pivots) shuffle once on ``business_id`` with partial aggregation.
 Ids cost one shuffle per table (see ``rainfold.operators.keys``).

@@ -5,7 +5,7 @@ small grouping value) with map-side partial aggregation before they meet a
 many-to-many dimension such as addresses, categories or attributes, so the
 fact itself is never shuffled whole and a business holding a large share of
 reviews costs one partial row per task.  Date and weather dimensions are
-bounded by the weather calendar and broadcast after a size check.
+bounded by the weather calendar.
 """
 
 from __future__ import annotations

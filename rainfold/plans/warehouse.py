@@ -2,7 +2,7 @@
 
 Scale notes.  The date and weather dimensions are bounded by the number of
 weather days (every loaded review's day is in the weather series), so they
-are broadcast.  ``dim_business`` is broadcast after a row-count check.
+are broadcast.  Spark picks the join of ``dim_business`` from its real size.
 ``dim_review`` is fact-sized: the fact joins it on ``review_id`` with a
 shuffle that reads only the key column, never the review text.
 """
