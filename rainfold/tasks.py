@@ -517,3 +517,8 @@ def friend_triangle_count(spark: SparkSession, root: str) -> DataFrame:
 def friend_rating_similarity(spark: SparkSession, root: str) -> DataFrame:
     m = jobs.materialized_model(spark, root)
     return social.friend_rating_similarity(m["user_friend"], m["review"])
+
+
+def friend_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    m = jobs.materialized_model(spark, root)
+    return social.friend_recommendations(m["user_friend"], m["user"])
