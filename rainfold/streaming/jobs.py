@@ -11,7 +11,7 @@ writes output that a restart can neither lose nor double:
   earlier partial output;
 * running aggregates keep their state in the checkpoint (state store) and
   emit absolute values for changed keys; the current table holds, per key,
-  the value of the latest batch that changed it.
+  the value of the latest batch that changed it (``RunningTable``).
 
 ``trigger_once=True`` processes what is available and stops, which is how a
 scheduler runs these jobs between arrivals; without it they keep running.
@@ -27,7 +27,7 @@ from rainfold.functions import casts
 from rainfold.functions.text import split_pieces
 from rainfold.model import STAGING_DOCUMENT_TABLES
 from rainfold.plans import ods
-from rainfold.sources.fs import exists
+from rainfold.sources.fs import delete, exists, list_names
 from rainfold.sources.staging import stream_documents
 
 
@@ -44,12 +44,6 @@ def _run(writer, trigger_once: bool, path: str | None = None):
     return query
 
 
-def _batch_writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
-
-
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows written by ``foreachBatch`` batches under ``out`` (empty when none yet)."""
     if not exists(spark, out):
@@ -57,10 +51,59 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch bigint").parquet(out)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of each key: the one from the highest batch id that changed it."""
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+class RunningTable:
+    """Current values of a running aggregate: the latest snapshot and the batches after it.
+
+    Each batch writes the values that it changed; every ``every``-th one also writes
+    a snapshot of all values.  A reader needs one snapshot and fewer than ``every``
+    batches, however long the stream has run.  A snapshot counts once it is
+    complete, and a batch run again writes its own folders anew.  Batches before
+    the last snapshot but one are removed if this run wrote them; those of earlier
+    runs stay and are not read.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, schema: str, keys: list[str], every: int = 16) -> None:
+        self.spark, self.out, self.keys, self.every = spark, out, keys, every
+        self.schema = T.StructType.fromDDL(schema)
+        self.written: dict[int, list[str]] = {}
+
+    def numbers(self, kind: str) -> list[int]:
+        """Numbers of the complete folders of a kind, ascending."""
+        names = list_names(self.spark, self.out) if exists(self.spark, self.out) else []
+        found = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{kind}="))
+        return [n for n in found if kind == "batch" or exists(self.spark, f"{self.out}/{kind}={n}/_SUCCESS")]
+
+    def folders(self, before: int | None = None) -> list[str]:
+        """What holds the current values, or those that snapshot ``before`` is made of."""
+        start = max([n for n in self.numbers("snapshot") if before is None or n < before], default=-1)
+        batches = [n for n in self.numbers("batch") if n > start and (before is None or n <= before)]
+        return [f"snapshot={start}"] * (start >= 0) + [f"batch={n}" for n in batches]
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Each key with the values of the latest batch that changed it."""
+        folders = self.folders(before)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.out}/{folder}" for folder in folders])
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch|snapshot)(?:=|%3D)(\d+)/[^/]+$", 1).cast("long")
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), number).alias("latest"))
+        return latest.select(*self.keys, "latest.*")
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        self.save(batch, f"batch={number}", number)
+        if (number + 1) % self.every == 0:
+            last = max([n for n in self.numbers("snapshot") if n < number], default=-1)
+            self.save(self.current(before=number), f"snapshot={number}", number)
+            replaced = [path for n in self.written if n <= last for path in self.written[n]
+                        if path != f"{self.out}/snapshot={last}"]
+            for path in replaced:
+                delete(self.spark, path)
+            self.written = {n: [path for path in paths if path not in replaced] for n, paths in self.written.items()}
+
+    def save(self, rows: DataFrame, folder: str, number: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.out}/{folder}")
+        self.written.setdefault(number, []).append(f"{self.out}/{folder}")
 
 
 # --- reviews ---------------------------------------------------------------------------------
@@ -124,11 +167,10 @@ def stream_daily_business_ratings(spark: SparkSession, source: str, out: str, ch
         casts.strict_long("stars").alias("star"))
     running = rows.groupBy("business_id", "day").agg(F.count(F.lit(1)).alias("reviews"),
                                                      F.coalesce(F.sum("star"), F.lit(0)).alias("star_sum"))
-    writer = (running.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-              .option("checkpointLocation", checkpoint))
+    table = RunningTable(spark, out, RATING_SCHEMA, ["business_id", "day"])
+    writer = running.writeStream.outputMode("update").foreachBatch(table.write).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
-    current = latest_per_key(read_batches(spark, out, RATING_SCHEMA), ["business_id", "day"], ["reviews", "star_sum"])
-    return current.select("business_id", "day", F.col("reviews").cast("bigint"), F.col("star_sum").cast("bigint"),
+    return table.current().select("business_id", "day", F.col("reviews").cast("bigint"), F.col("star_sum").cast("bigint"),
                           (F.col("star_sum").cast("double") / F.col("reviews")).alias("avg_star"))
 
 
@@ -145,11 +187,10 @@ def stream_checkin_daily_counts(spark: SparkSession, source: str, out: str, chec
               .select("business_id", F.explode(split_pieces("date", ",")).alias("_p"))
               .select("business_id", F.to_date(casts.strict_timestamp("_p")).alias("day")))
     running = pieces.groupBy("business_id", "day").agg(F.count(F.lit(1)).alias("checkins"))
-    writer = (running.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-              .option("checkpointLocation", checkpoint))
+    table = RunningTable(spark, out, CHECKIN_SCHEMA, ["business_id", "day"])
+    writer = running.writeStream.outputMode("update").foreachBatch(table.write).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
-    current = latest_per_key(read_batches(spark, out, CHECKIN_SCHEMA), ["business_id", "day"], ["checkins"])
-    return current.select("business_id", "day", F.col("checkins").cast("bigint"))
+    return table.current().select("business_id", "day", F.col("checkins").cast("bigint"))
 
 
 # --- reference SQL (DuckDB over the staging tables): the final state after the whole source -----

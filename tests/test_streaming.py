@@ -81,3 +81,26 @@ def test_late_quarantine_survives_restarts(spark, scratch):
     single = tasks.stream_late_review_quarantine(spark, data_dir("odd"))
     assert as_bag(result.collect(), result.columns) == as_bag(single.collect(), single.columns)
     assert result.count() > 0
+
+
+def test_running_table_reads_few_folders_after_many_batches(spark, scratch):
+    """Also when the run is stopped, and a batch with a half-written snapshot is run again."""
+    def open_table():
+        return streams.RunningTable(spark, os.path.join(scratch, "table"), "id long, total long", ["id"], every=4)
+
+    table, expected = open_table(), {}
+    for number in range(22):
+        if number == 9:
+            table = open_table()
+        changed = {number % 5: number, 100 + number: number}
+        batch = spark.createDataFrame(list(changed.items()), "id long, total long").coalesce(1)
+        expected |= changed
+        table.write(batch, number)
+        if number == 11:
+            os.remove(os.path.join(table.out, "snapshot=11", "_SUCCESS"))
+            table = open_table()
+            assert {r["id"]: r["total"] for r in table.current().collect()} == expected
+            table.write(batch, number)
+        assert len(table.folders()) <= 4
+    assert {r["id"]: r["total"] for r in table.current().collect()} == expected
+    assert not os.path.exists(os.path.join(table.out, "batch=12"))
