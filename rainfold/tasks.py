@@ -231,6 +231,13 @@ def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.review_topic_clusters(m["review"], m["precipitation"])
 
 
+def business_recommender(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    versions = merge.keyed_versions(scan_documents(spark, root, "stg_business"), "businessjson", "business_id")
+    businesses = merge.business_fields(merge.latest_versions(versions, "business_id"))
+    return learning.business_recommender(latest_reviews(spark, root), businesses)
+
+
 # --- streams ----------------------------------------------------------------------------------
 # Each stream keeps its output and progress under a folder named for the
 # staging folder, so running a job again resumes where it stopped.
