@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +21,12 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"
                     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
-NOT_STYLE = re.compile(r"/\*.*?\*/|\"[^\"]*\"|'[^']*'|\([^)]*\)", re.S)
+NOT_STYLE = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*\"|'[^']*'|\([^()]*\)", re.S)
 DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?\s*(?=;|$)", re.I)
+STYLE_SHEET = re.compile(r"<!--.*?(?:-->|\Z)|<style(?:\s[^<>]*+)?>(.*?)(?:</style|\Z)", re.I | re.S)
+NOT_RULES = re.compile(r"/\*.*?(?:\*/|\Z)|@[^{};@]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})", re.S)
+SELECTOR = re.compile(r"[a-z][a-z0-9]*|(?:[a-z][a-z0-9]*)?[.#][\w-]+", re.I)
+OPTION = re.compile(r"<!--.*?(?:-->|\Z)|<option(?=[\s/>])((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(</?select[\s/>])", re.I | re.S)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 """Elements without content."""
@@ -29,11 +34,13 @@ RAW = frozenset("script style title textarea iframe noembed noframes xmp".split(
 """Elements whose content is text up to their own end tag."""
 UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg "
                    "datalist select".split())
-"""Elements that show no text of the page."""
+"""Elements that show no text of the page, but for labels in a drawing and chosen options."""
+UNSEEN_IN_SVG = frozenset("defs desc metadata symbol clippath mask pattern".split())
+"""Parts of a drawing that are not drawn where they stand."""
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 """Blocks with an empty line on either side."""
 BLOCK = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset details "
-                           "summary figcaption center li dt dd tr caption legend option".split())
+                           "summary figcaption center li dt dd tr caption legend".split())
 """Elements that begin and end a line."""
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
@@ -53,19 +60,78 @@ def attribute_values(attributes: str | None) -> dict[str, str]:
     return values
 
 
-def is_hidden(attributes: str | None) -> bool:
-    """Whether an element's ``hidden`` attribute or its own style hides it; a style that displays it wins."""
-    if not attributes or not ("hidden" in (lower := attributes.lower()) or "style" in lower):
+def displayed(declarations: str, usual: bool | None = None) -> bool | None:
+    """Whether CSS declarations show an element; ``usual`` if they don't say."""
+    declared = DECLARED.findall(NOT_STYLE.sub("", declarations))
+    style = {name.lower(): value.lower() for name, value, _ in sorted(declared, key=lambda d: bool(d[2]))}
+    if style.get("visibility") == "hidden":
+        return False
+    return style["display"] != "none" if "display" in style else usual
+
+
+def style_rules(html: str) -> dict[str, bool]:
+    """By selector, whether the page's own style sheets show such elements.
+
+    Selectors are one tag, class, id, or tag with a class or id; others and rules
+    for some media only are left out.
+    """
+    rules: dict[str, bool] = {}
+    if "<style" not in html and "<STYLE" not in html:
+        return rules
+    for sheet in STYLE_SHEET.findall(html):
+        for rule in NOT_RULES.sub("", sheet).split("}"):
+            selectors, _, declarations = rule.rpartition("{")
+            if (shown := displayed(declarations)) is not None:
+                for selector in map(str.strip, selectors.split(",")):
+                    if SELECTOR.fullmatch(selector):
+                        tag, mark, name = re.fullmatch(r"([^.#]*)([.#]?)(.*)", selector).groups()
+                        rules[tag.lower() + mark + name] = shown
+    return rules
+
+
+def is_hidden(attributes: str | None, tag: str = "", rules: dict[str, bool] | None = None) -> bool:
+    """Whether an element is hidden by its own style, else by the closest style rule, else by its ``hidden`` attribute."""
+    lower = (attributes or "").lower()
+    if not rules and not ("hidden" in lower or "style" in lower):
         return False
     values = attribute_values(attributes)
-    declared = DECLARED.findall(NOT_STYLE.sub("", values.get("style", "")))
-    style = {name.lower(): value.lower() for name, value, _ in sorted(declared, key=lambda d: bool(d[2]))}
-    return style.get("display", "none" if "hidden" in values else "") == "none" or style.get("visibility") == "hidden"
+    shown = "hidden" not in values
+    if rules:
+        ids, classes = [f"#{values['id']}"] if "id" in values else [], [f".{c}" for c in values.get("class", "").split()]
+        close_last = [tag, *classes, *(tag + c for c in classes), *ids, *(tag + i for i in ids)]
+        shown = next((rules[selector] for selector in reversed(close_last) if selector in rules), shown)
+    return not displayed(values.get("style", ""), shown)
+
+
+def chosen_options(html: str, at: int, attributes: str | None) -> set[int]:
+    """Where the options start that a ``select`` shows: all of a list, else the last selected or first usable one."""
+    options = []
+    for option in OPTION.finditer(html, at):
+        if option.group(2):
+            break
+        if option.group(1) is not None:
+            options.append((option.start(), attribute_values(option.group(1))))
+    values = attribute_values(attributes)
+    if "multiple" in values or values.get("size", "1").strip() not in ("", "0", "1"):
+        return {start for start, _ in options}
+    selected = [start for start, own in options if "selected" in own]
+    return set(selected[-1:] or [start for start, own in options if "disabled" not in own][:1])
+
+
+def cell_span(attributes: str | None) -> str:
+    """Columns and rows that a table cell covers, as ``columns rows``."""
+    values = attribute_values(attributes) if "span" in (attributes or "").lower() else {}
+    spans = [re.match(r"\s*(\d{1,5})", values.get(name, "")) for name in ("colspan", "rowspan")]
+    return " ".join(str(min(max(int(span[1]), 1), 1000)) if span else "1" for span in spans)
 
 
 def tree_events(html: str) -> Iterator[tuple[str, str]]:
-    """The visible document in order: ``("text", text)``, and ``("start", tag)`` always matched by ``("end", tag)``."""
-    opened: list[tuple[str, bool]] = []
+    """The visible document in order: ``("text", text)``, and ``("start", tag)`` always matched by ``("end", tag)``.
+
+    ``("span", "columns rows")`` comes before the start of a table cell.
+    """
+    rules, options = style_rules(html), set()
+    opened: list[tuple[str, int]] = []
     now_open: Counter[str] = Counter()
     unseen = 0
 
@@ -105,16 +171,24 @@ def tree_events(html: str) -> Iterator[tuple[str, str]]:
             yield from close(*ENDS[tag])
         elif tag in BLOCK:
             yield from close({"p"}, P_SCOPE)
-        hid = tag in UNSEEN or is_hidden(attributes)
-        if tag in VOID:
+        in_drawing = now_open["svg"] > now_open["text"] + now_open["foreignobject"]
+        hid = int(tag in UNSEEN or (in_drawing and tag in UNSEEN_IN_SVG) or is_hidden(attributes, tag, rules))
+        if tag == "select":
+            options = chosen_options(html, at, attributes)
+        closed = (in_drawing or tag == "svg") and (attributes or "").endswith("/")
+        if tag in VOID or closed:
             if not (unseen or hid):
                 yield "start", tag
                 yield "end", tag
             continue
+        if (in_drawing and tag in ("text", "foreignobject")) or (now_open["select"] and found.start() in options):
+            hid -= 1
         unseen += hid
         opened.append((tag, hid))
         now_open[tag] += 1
         if not unseen:
+            if tag in ("td", "th"):
+                yield "span", cell_span(attributes)
             yield "start", tag
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(html, at)
@@ -166,32 +240,65 @@ class Flow:
         return "\n".join(self.lines)
 
 
-def table_lines(rows: list[list[str]], widest: int = 40) -> Iterator[str]:
+Cell = tuple[str, int, int]
+"""Text, columns and rows of a table cell."""
+
+
+def placed(rows: list[list[Cell]]) -> Iterator[list[tuple[str, int, int]]]:
+    """Rows of (text, first column, columns), with empty cells where one of a row above reaches down."""
+    covered: dict[int, tuple[int, int]] = {}
+    for row in rows:
+        line, column = [], 0
+        below = {at: (columns, left - 1) for at, (columns, left) in covered.items() if left > 1}
+        for text, columns, down in [*row, ("", 0, 0)]:
+            while column in covered:
+                line.append(("", column, covered[column][0]))
+                column += covered[column][0]
+            if columns:
+                line.append((text, column, columns))
+                if down > 1:
+                    below[column] = columns, down - 1
+                column += columns
+        covered = below
+        yield line
+
+
+def table_lines(rows: list[list[Cell]], widest: int = 40) -> Iterator[str]:
     """Rows with cells lined up; cells of over ``widest`` characters don't widen their column.
 
-    A table with a cell of several lines serves the page's layout: its cells
-    follow each other.
+    A table with a longer line in a cell of several lines serves the page's
+    layout: its cells follow each other.
     """
-    if any("\n" in cell for row in rows for cell in row):
-        yield from (line for row in rows for cell in row for line in cell.split("\n"))
+    if any("\n" in text and max(map(len, text.split("\n"))) > widest for row in rows for text, _, _ in row):
+        yield from (line for row in rows for text, _, _ in row for line in text.split("\n"))
         return
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for at, cell in enumerate(row):
-            widths[at] = max(widths[at], len(cell) if len(cell) <= widest else 0)
-    for row in rows:
-        yield "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip(" ")
+    grid = [[(part, column, columns) for part, (_, column, columns) in zip(parts, row)] for row in placed(rows)
+            for parts in zip_longest(*(text.split("\n") for text, _, _ in row), fillvalue="")]
+    widths: dict[int, int] = {}
+    for line in grid:
+        for text, column, columns in line:
+            if columns == 1:
+                widths[column] = max(widths.get(column, 0), len(text) if len(text) <= widest else 0)
+    for line in grid:
+        spans = [[widths[at] for at in range(column, column + columns) if at in widths] for _, column, columns in line]
+        yield "  ".join(text.ljust(sum(span) + 2 * max(len(span) - 1, 0)) for (text, _, _), span in zip(line, spans)).rstrip(" ")
 
 
 def visible_text(html: str | None) -> str:
     """All text that a page shows, in its order; null and empty pages show none."""
     flow, outer = Flow(), []
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[Cell]]] = []
+    spans: list[tuple[int, int]] = []
     lists: list[tuple[int | None, str]] = []
     as_is = 0
     for kind, value in tree_events(html or ""):
         if kind == "text":
             flow.text(value, as_is > 0)
+        elif kind == "span":
+            columns, down = value.split(" ")
+            spans.append((int(columns), int(down)))
+        elif value in ("text", "option"):
+            flow.text(" ", False)
         elif value == "br":
             if kind == "start":
                 flow.end_line(keep=True)
@@ -202,7 +309,7 @@ def visible_text(html: str | None) -> str:
             else:
                 cell, flow = flow.result(), outer.pop()
                 tables[-1] = tables[-1] or [[]]
-                tables[-1][-1].append(cell)
+                tables[-1][-1].append((cell, *spans.pop()))
         elif value in BLOCK:
             flow.end_line(spaced=value in SPACED and not (value in ("ul", "ol") and len(lists) > (kind == "end")))
             if value == "table":

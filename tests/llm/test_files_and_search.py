@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -116,3 +117,30 @@ def test_heads_without_end_tag(page, text):
 ])
 def test_only_hidden_elements_are_left_out(attributes, hidden):
     assert html_text.visible_text(f"a <span {attributes}>b</span>") == ("a" if hidden else "a b")
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>Sales <svg><title>Chart</title><defs><text>no</text></defs><path d='M0'/><text x=1>May</text><text>June</text></svg> up",
+     "Sales May June up"),
+    ("<div hidden><svg><text>no</text></svg></div>a", "a"),
+    ("Size: <select><option>S<option selected>M<option>L</select> left", "Size: M left"),
+    ("<select><option disabled>Pick<option>S<option>L</select>", "S"),
+    ("<select multiple><option>S</option><option>L</option></select>", "S L"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+    ("<table><tr><td>a<br>b<td>c<tr><td>ddd<td>e</table>", "a    c\nb\nddd  e"),
+    ("<style>/* x */ .gone, p#x {display: none} @media print {.kept {display: none}}</style>"
+     "<b class='gone big'>no</b><p id=x>no</p><i class=kept>yes</i>", "yes"),
+    ("<style>.gone {display: none} b.gone {display: inline}</style><b class=gone>yes</b><i class=gone>no</i>", "yes"),
+    ("<style>.gone {display: none}</style><b class=gone style='display: block'>yes</b>", "yes"),
+])
+def test_drawings_choices_spans_and_style_rules(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<style>", "<style>@", "<style>a{(", "<select><option>a", "<svg><text>a", "<!--"])
+def test_long_malformed_pages_take_no_longer_per_character(part):
+    """Pages made up of one unclosed part, over and over."""
+    started = time.process_time()
+    html_text.visible_text(part * 30_000)
+    assert time.process_time() - started < 10
