@@ -13,6 +13,7 @@ whole set is the sum of the groups before it.  All numbers are little-endian.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -31,21 +32,37 @@ NO_ID = -(1 << 63)
 PARTS = "part int, name string, width int, documents long, tokens long"
 
 
-class WordEncoder:
-    """Encodes texts through a table of the ids of words seen before.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+"""How tokenizers that keep words apart split a text: never across white space, or letters and a mark."""
 
-    Only for tokenizers that ignore case and never join text across a space or
-    line feed, or letters and the mark after them, so that a text's ids are
-    those of its words in turn.
-    """
+
+def keeps_words_apart(tokenizer: str) -> bool:
+    """Whether a tokenizer ignores case and splits texts by ``WORDS``, so that a text's ids are those of its words in turn."""
+    settings = json.loads(tokenizer)
+    normalizer, splitter = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
+    first = (splitter.get("pretokenizers") or [splitter])[0]
+    return ([step["type"] for step in normalizer.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+            and first.get("pattern") == {"Regex": WORDS} and first.get("behavior") == "Removed" and first.get("invert") is True
+            and not any(token["lstrip"] or token["rstrip"] or token["normalized"] or " " in token["content"]
+                        for token in settings.get("added_tokens", [])))
+
+
+class WordEncoder:
+    """Encodes texts through a table of the ids of words seen before, or whole if the tokenizer may join words."""
 
     def __init__(self, tokenizer: str, most_words: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer), most_words
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = keeps_words_apart(tokenizer)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            return np.array(found.ids, f"<u{self.width}").tobytes()
         words = text.replace("\n", " ").split(" ")
         if fresh := [w for w in {*words} if w not in self.known]:
             if len(self.known) > self.most_words:

@@ -16,8 +16,10 @@ from rainfold.llm import html_text, token_files, vector_search, warc
 from .conftest import ODD_TEXTS
 
 
-def test_token_files_read_back_as_encoded(spark, scratch, words):
-    content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_token_files_read_back_as_encoded(spark, scratch, words, name, by_word):
+    content = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
+    assert token_files.keeps_words_apart(content) == by_word
     texts = ODD_TEXTS + [words(50, 1).title() + "!? it's; A.B, <|endoftext|>x É. İIΣ. 12,5", words(50, 2)]
     rows = [(i * 7 % 8, t) for i, t in enumerate(texts)] + [(None, "no id"), (3, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
