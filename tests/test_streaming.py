@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from helpers import as_bag, data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -104,3 +105,17 @@ def test_running_table_reads_few_folders_after_many_batches(spark, scratch):
         assert len(table.folders()) <= 4
     assert {r["id"]: r["total"] for r in table.current().collect()} == expected
     assert not os.path.exists(os.path.join(table.out, "batch=12"))
+
+
+@pytest.mark.parametrize("column, job", [
+    ("reviewjson", streams.stream_daily_business_ratings),
+])
+def test_small_files_share_a_batch(spark, scratch, column, job):
+    """On documents made up for the test."""
+    document = '{"review_id": "r", "business_id": "b", "date": "2020-01-01 10:00:00", "stars": 4}'
+    rows = spark.range(6).selectExpr(f"'{document}' AS {column}", "timestamp_ntz'2021-01-01 00:00:00' AS loaded_at")
+    inbox, progress = os.path.join(scratch, "inbox"), os.path.join(scratch, "progress")
+    rows.repartition(6).write.parquet(inbox)
+    result = job(spark, inbox, os.path.join(scratch, "out"), progress)
+    assert sum(r["reviews"] if "reviews" in r else r["checkins"] if "checkins" in r else 1 for r in result.collect()) == 6
+    assert [name for name in os.listdir(os.path.join(progress, "commits")) if name.isdigit()] == ["0"]
