@@ -110,6 +110,7 @@ def test_running_table_reads_few_folders_after_many_batches(spark, scratch):
 @pytest.mark.parametrize("column, job", [
     ("reviewjson", streams.stream_daily_business_ratings),
     ("checkinjson", streams.stream_checkin_daily_counts),
+    ("reviewjson", streams.stream_late_review_quarantine),
 ])
 def test_small_files_share_a_batch(spark, scratch, column, job):
     """On documents made up for the test."""
