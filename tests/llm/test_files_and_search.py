@@ -32,6 +32,24 @@ def test_token_files_read_back_as_encoded(spark, scratch, words, name, by_word):
         (str(i), plain.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in rows)
 
 
+def test_new_words_are_encoded_together():
+    """On words made up for the test: one call for all that are plain letters, whatever marks follow them."""
+    content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+    encoder, plain, calls = token_files.WordEncoder(content), Tokenizer.from_str(content), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **settings):
+            calls.extend(texts)
+            return plain.encode_batch_fast(texts, **settings)
+
+    encoder.tokenizer = Counting()
+    for text in ("Onulo verata*** mirané ***", "verata*** Mirané, onulo###", "İ. İ*** ſİ!? ﬁn... e\u0301*** it's! <|endoftext|>!!"):
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+        if text.startswith("Onulo"):
+            assert sorted(len(t.split()) for t in calls if t) == [1, 3]
+    assert not [t for t in calls if "verata***" in t]
+
+
 def test_archives_read_back_as_written(spark, scratch):
     pages = [(1, "http://a.example/x y?q=é", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u\r\nX-Injected: 1", None), (4, "u", ""),
              (5, "u", "é\r\n\r\n" * 9), (None, "u", "alone"), (2, "u", "<p>same</p>")]
